@@ -5,6 +5,7 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -54,6 +55,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits):
     if v is None:
         return None
+    if isinstance(v, (datetime.date, pd.Timestamp)):
+        return pd.Timestamp(v).isoformat()
     if isinstance(v, float):
         if math.isnan(v):
             return None
