@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorframe import presets
 from sensorframe.functions.columns import keyed_uniform
 from sensorframe.operators import profile
+from sensorframe.operators.labels import normalize_shares
 from sensorframe.sources import survey
 from sensorframe.sources.tables import read_table
 
@@ -160,18 +161,6 @@ def survey_median_impute_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return filled.select("id", *SURVEY_IMPUTE_INPUTS, "sleep_efficiency", "awakenings", "rem_pct", "deep_pct")
 
 
-def normalize_shares(df: DataFrame, rem: str = "rem_pct", deep: str = "deep_pct") -> DataFrame:
-    """Clip REM to [5, 40] and deep to [5, 80], rescale so the three shares sum to 100.
-
-    REM and deep are rounded half to even at one decimal; light takes the rest.
-    """
-    r = F.least(F.lit(presets.REM_RANGE[1]), F.greatest(F.lit(presets.REM_RANGE[0]), F.col(rem)))
-    d = F.least(F.lit(presets.DEEP_RANGE[1]), F.greatest(F.lit(presets.DEEP_RANGE[0]), F.col(deep)))
-    total = r + d + F.greatest(F.lit(5.0), F.lit(100.0) - r - d)
-    out = df.withColumns({rem: F.bround(r * 100.0 / total, 1), deep: F.bround(d * 100.0 / total, 1)})
-    return out.withColumn("light_pct", F.lit(100.0) - F.col(rem) - F.col(deep))
-
-
 def stage_share_normalize_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clipped and rescaled REM, deep and light shares per survey night."""
     df = survey_table(spark, data_dir).filter(F.col("rem_pct").isNotNull() & F.col("deep_pct").isNotNull())
