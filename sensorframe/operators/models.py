@@ -10,6 +10,7 @@ are submitted concurrently.
 from __future__ import annotations
 
 import json
+import math
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -60,11 +61,24 @@ def forest_pipeline(inputs, target: str, trees: int = presets.FOREST_TREES, seed
     return Pipeline(stages=[assembler, forest])
 
 
-def _parallel(fn, items, workers: int = 4):
-    with ThreadPoolExecutor(max_workers=workers) as pool:
+def _parallel(fn, items, workers: int = 8):
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
         return list(pool.map(fn, items))
 
 
+def _held_out(model: PipelineModel, data: DataFrame, target: str, fold: int) -> DataFrame:
+    held = model.transform(data.filter(F.col("_fold") == fold))
+    return held.select(F.col("_fold").alias("fold"), F.col(target).cast("double").alias("actual"),
+                       F.col(f"pred_{target}").alias("predicted"))
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def cross_validated_predictions(train: DataFrame, target: str, inputs, key: str = "id",
                                 folds: int = presets.CV_FOLDS, **forest_args) -> DataFrame:
     """Held-out predictions of a forest trained on the other folds, for every fold: (fold, actual, predicted)."""
@@ -72,15 +86,9 @@ def cross_validated_predictions(train: DataFrame, target: str, inputs, key: str
 
     def fit_fold(f):
         model = forest_pipeline(inputs, target, **forest_args).fit(data.filter(F.col("_fold") != f))
-        held = model.transform(data.filter(F.col("_fold") == f))
-        return held.select(F.col("_fold").alias("fold"), F.col(target).cast("double").alias("actual"),
-                           F.col(f"pred_{target}").alias("predicted"))
+        return _held_out(model, data, target, f)
 
-    parts = _parallel(fit_fold, range(folds), workers=folds)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _union(_parallel(fit_fold, list(range(folds))))
 
 
 def fold_metrics(pred: DataFrame) -> DataFrame:
@@ -92,7 +100,8 @@ def fold_metrics(pred: DataFrame) -> DataFrame:
 
 def train_outcome_models(survey_inputs: DataFrame, targets=presets.TARGETS, inputs=presets.MODEL_INPUTS,
                          key: str = "id", trees: int = presets.FOREST_TREES, seed: int = presets.FOREST_SEED,
-                         max_depth: int = presets.FOREST_MAX_DEPTH) -> tuple[OutcomeModels, DataFrame, dict]:
+                         max_depth: int = presets.FOREST_MAX_DEPTH,
+                         folds: int = presets.CV_FOLDS) -> tuple[OutcomeModels, DataFrame, dict]:
     """Fit one forest per target on all kept rows and cross-validate it.
 
     Returns the models, the training summary (target, n_rows, n_features,
@@ -101,23 +110,42 @@ def train_outcome_models(survey_inputs: DataFrame, targets=presets.TARGETS, inpu
     train, medians = prepare_training(survey_inputs, inputs, targets)
     train = train.select(key, *inputs, *targets).persist()
     n_rows = train.count()
+    parts = max(1, math.ceil(n_rows / presets.FOREST_ROWS_PER_PARTITION))
+    current = train.rdd.getNumPartitions()
+    shaped = (train.coalesce(parts) if parts <= current else train.repartition(parts)).persist()
+    shaped.count()
+    train.unpersist()
+    train = shaped
     args = {"trees": trees, "seed": seed, "max_depth": max_depth}
-
-    def fit_target(t):
-        full = forest_pipeline(inputs, t, **args).fit(train)
-        oof = cross_validated_predictions(train, t, inputs, key, **args).persist()
-        return t, full, oof
-
-    fitted = _parallel(fit_target, list(targets), workers=len(targets))
+    data = train.withColumn("_fold", fold_of(key, folds))
+    # Every fit (one per target on all rows, one per target and fold) is an
+    # independent Spark ML job; submitting them together keeps the executors
+    # busy through each fit's sequential phases.
+    jobs = [(t, None) for t in targets] + [(t, f) for t in targets for f in range(folds)]
+
+    def fit(job):
+        t, f = job
+        rows = train if f is None else data.filter(F.col("_fold") != f)
+        return job, forest_pipeline(inputs, t, **args).fit(rows)
+
+    workers = 2 * survey_inputs.sparkSession.sparkContext.defaultParallelism
+    fits = dict(_parallel(fit, jobs, workers))
+    oof = _union([_held_out(fits[(t, f)], data, t, f).withColumn("target", F.lit(t))
+                  for t in targets for f in range(folds)]).persist()
+    e = F.col("actual") - F.col("predicted")
+    per_fold = oof.groupBy("target", "fold").agg(
+        F.sqrt(F.avg(e * e)).alias("rmse"), (F.lit(1.0) - F.try_divide(F.avg(e * e), F.var_pop("actual"))).alias("r2"))
+    cv = per_fold.groupBy("target").agg(F.avg("rmse").alias("cv_rmse"), F.avg("r2").alias("cv_r2"))
+    spread = oof.groupBy("target").agg(F.stddev_pop(e).alias("residual_std"))
+    summary = {r.target: r for r in cv.join(spread, "target").collect()}
     bundle = OutcomeModels(inputs=list(inputs), medians=medians, n_rows=n_rows)
     predictions, rows = {}, []
-    for t, full, oof in fitted:
-        bundle.models[t] = full
-        predictions[t] = oof
-        m = fold_metrics(oof).agg(F.avg("rmse").alias("cv_rmse"), F.avg("r2").alias("cv_r2")).first()
-        spread = oof.agg(F.stddev_pop(F.col("actual") - F.col("predicted"))).first()[0]
-        rows.append((t, n_rows, len(inputs), m.cv_rmse, m.cv_r2, spread))
-        bundle.residual_std[t] = float(spread)
+    for t in targets:
+        bundle.models[t] = fits[(t, None)]
+        predictions[t] = oof.filter(F.col("target") == t).drop("target")
+        m = summary[t]
+        rows.append((t, n_rows, len(inputs), m.cv_rmse, m.cv_r2, m.residual_std))
+        bundle.residual_std[t] = float(m.residual_std)
     spark = survey_inputs.sparkSession
     table = spark.createDataFrame(
         rows, "target string, n_rows bigint, n_features int, cv_rmse double, cv_r2 double, residual_std double")
