@@ -91,7 +91,12 @@ def calibration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     d = presets.SENSOR_DEFAULTS
     readings = room_readings_job(spark, data_dir)
-    night = filters.night_hours(readings)
+    # Five aggregates below read the night readings; parse, de-duplicate and
+    # filter the log once into a table in the shared work folder, so each pass
+    # scans only the columns it needs and a lost executor costs no re-parse.
+    night_dir = work_path(spark, "calibration_night")
+    filters.night_hours(readings).write.parquet(night_dir)
+    night = spark.read.parquet(night_dir)
     whole = night.withColumn("_all", F.lit(1))
     temp = filters.quantile_trim(whole.filter(F.col("temperature").isNotNull()), "temperature", "_all")
     t = temp.agg(F.avg("temperature").alias("temp_mean"), F.stddev_samp("temperature").alias("temp_std"),
