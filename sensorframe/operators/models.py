@@ -194,8 +194,8 @@ METADATA_FILE = "metadata.json"
 
 def save_models(bundle: OutcomeModels, folder: str) -> None:
     """Write each forest with Spark ML persistence and the input order, medians and residual stds as JSON."""
-    for t, model in bundle.models.items():
-        model.write().overwrite().save(os.path.join(folder, t))
+    _parallel(lambda item: item[1].write().overwrite().save(os.path.join(folder, item[0])),
+              list(bundle.models.items()))
     meta = {"inputs": bundle.inputs, "medians": bundle.medians, "residual_std": bundle.residual_std,
             "targets": list(bundle.models), "n_rows": bundle.n_rows}
     spark = _session()
@@ -216,11 +216,15 @@ def load_models(folder: str, targets=presets.TARGETS) -> OutcomeModels:
     meta = json.loads(text[0])
     bundle = OutcomeModels(inputs=meta["inputs"], medians=meta["medians"], residual_std=meta["residual_std"],
                            n_rows=meta.get("n_rows", 0))
-    for t in targets:
+    def load(t):
         try:
-            bundle.models[t] = PipelineModel.load(os.path.join(folder, t))
+            return t, PipelineModel.load(os.path.join(folder, t))
         except Exception:
-            continue
+            return t, None
+
+    for t, model in _parallel(load, list(targets)):
+        if model is not None:
+            bundle.models[t] = model
     return bundle
 
 

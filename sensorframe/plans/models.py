@@ -59,17 +59,30 @@ def feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, bundle: models.OutcomeModels, rows: DataFrame, folder: str,
                     key: str = "id") -> DataFrame:
-    """Save, reload and re-score; report what was read back and the largest prediction change."""
+    """Save, reload and re-score; report what was read back and the largest prediction change.
+
+    Both model sets score the same rows in one pass: inputs are filled with the
+    saved medians for the original models and with the medians read back for
+    the loaded ones, so the comparison needs no join.
+    """
     models.save_models(bundle, folder)
     loaded = models.load_models(folder)
-    before = models.raw_predictions(bundle, rows, key)
-    after = models.raw_predictions(loaded, rows, key)
-    joined = before.alias("b").join(after.alias("a"), key)
-    out = []
-    for t in loaded.models:
-        diff = joined.agg(F.count(F.lit(1)).alias("n"),
-                          F.max(F.abs(F.col(f"b.pred_{t}") - F.col(f"a.pred_{t}"))).alias("d")).first()
-        out.append((t, len(loaded.inputs), float(loaded.residual_std[t]), int(diff.n), float(diff.d or 0.0)))
+    raw = rows.select(key, *[F.col(c).cast("double").alias(f"_raw_{c}") for c in bundle.inputs])
+
+    def score(df: DataFrame, b: models.OutcomeModels, prefix: str) -> DataFrame:
+        df = df.withColumns({c: F.coalesce(F.col(f"_raw_{c}"), F.lit(b.medians.get(c)).cast("double"))
+                             for c in b.inputs})
+        for t, model in b.models.items():
+            df = model.transform(df).drop("_features").withColumnRenamed(f"pred_{t}", f"{prefix}{t}")
+        return df
+
+    both = score(score(raw, bundle, "_before_"), loaded, "_after_")
+    found = [t for t in loaded.models if t in bundle.models]
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.max(F.abs(F.col(f"_before_{t}") - F.col(f"_after_{t}"))).alias(f"d_{t}") for t in found]
+    diff = both.agg(*aggs).first()
+    out = [(t, len(loaded.inputs), float(loaded.residual_std[t]), int(diff.n), float(diff[f"d_{t}"] or 0.0))
+           for t in found]
     return spark.createDataFrame(
         out, "target string, n_features int, residual_std double, n_rows_compared bigint, max_abs_diff double")
 
