@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import safe_corr
 from sensorframe.functions.stats import correlation_p_value, kolmogorov_p_value
+from sensorframe.session import checkpoint_root
 
 CHECK_SCHEMA = "tier int, name string, actual double, threshold double, n bigint, passed boolean"
 
@@ -28,7 +29,12 @@ def ks_statistic(synthetic: DataFrame, real: DataFrame, value: str = "v", bucket
     tagged = (synthetic.select(F.col(value).cast("double").alias("v"), F.lit(1).alias("s"))
               .unionByName(real.select(F.col(value).cast("double").alias("v"), F.lit(0).alias("s")))
               .filter(F.col("v").isNotNull() & ~F.isnan("v")))
-    counts = tagged.groupBy("v").agg(F.count_if(F.col("s") == 1).alias("c1"), F.count_if(F.col("s") == 0).alias("c2"))
+    # Both later passes (bucket edges, running sums) read only the per-value
+    # counts; a reliable checkpoint in the shared folder keeps them from
+    # re-reading the samples and survives the loss of an executor.
+    checkpoint_root(synthetic.sparkSession)
+    counts = (tagged.groupBy("v").agg(F.count_if(F.col("s") == 1).alias("c1"), F.count_if(F.col("s") == 0).alias("c2"))
+              .checkpoint())
     probs = [i / buckets for i in range(1, buckets)]
     head = counts.agg(F.percentile_approx("v", probs, 10000).alias("b"), F.sum("c1").alias("n1"),
                       F.sum("c2").alias("n2")).first()
