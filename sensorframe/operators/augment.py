@@ -2,7 +2,7 @@
 
 Every random draw is a keyed uniform of (seed, key, column name, draw), so a
 table comes out the same whatever its row order or partitioning. Parameter
-tables (one row per stratum) are small by construction and are broadcast.
+tables (one row per stratum) are small and are broadcast once their size is checked.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from sensorframe import presets
 from sensorframe.functions.columns import clip, keyed_exponential, keyed_normal, keyed_uniform
+from sensorframe.operators.joins import broadcast_if_small
 
 STRATUM_KEYS = ("season", "age_group", "sensitivity")
 
@@ -61,7 +62,7 @@ def with_stratum_params(strata: DataFrame, params: DataFrame, columns: Sequence[
     if fallback is None:
         raise ValueError("the parameter table has no row for the default stratum")
     picked = params.select(*STRATUM_KEYS, *[F.col(c).alias(f"_p_{c}") for c in columns])
-    joined = strata.join(F.broadcast(picked), list(STRATUM_KEYS), "left")
+    joined = strata.join(broadcast_if_small(picked), list(STRATUM_KEYS), "left")
     return joined.withColumns({c: F.coalesce(F.col(f"_p_{c}"), F.lit(fallback[c])) for c in columns}) \
         .drop(*[f"_p_{c}" for c in columns])
 

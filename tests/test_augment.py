@@ -127,3 +127,13 @@ def test_sample_events_and_overlay(spark):
     dec = {r.step: r.added for r in augment.overlay_intervals(base, events, mode="decay", tau=1.0).collect()}
     assert dec[2] == pytest.approx(10.0) and dec[3] == pytest.approx(max(10 * math.exp(-1), 5.0))
     assert dec[6] == pytest.approx(5 * math.exp(-3)) and dec[7] == 0
+
+
+def test_broadcast_if_small_marks_only_tables_within_the_bound(spark):
+    from sensorframe.operators.joins import broadcast_if_small
+    small = spark.range(5)
+    hinted = broadcast_if_small(small, max_rows=5)
+    kept = broadcast_if_small(small, max_rows=4)
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in kept._jdf.queryExecution().analyzed().toString().lower()
+    assert sorted(r.id for r in hinted.collect()) == [0, 1, 2, 3, 4]
