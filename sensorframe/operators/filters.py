@@ -64,12 +64,13 @@ def quantile_trim(readings: DataFrame, value: str = "temperature", group: str |
 
 
 def plausible_range(readings: DataFrame, temp_open: tuple[float, float] = (10.0, 35.0),
-                    light_half_open: tuple[float, float] = (0.0, 200.0)) -> DataFrame:
+                    light_half_open: tuple[float, float] = (0.0, 200.0), temperature: str = "temperature",
+                    light: str = "light") -> DataFrame:
     """Rows with temperature strictly inside ``temp_open`` and light in [lo, hi).
 
-    A NULL value fails its test. Plain column predicates, so they reach the
-    Parquet scan as pushed filters.
+    A NULL value fails its test. Plain column predicates, so on stored
+    columns they reach the Parquet scan as pushed filters.
     """
-    t, lx = F.col("temperature"), F.col("light")
+    t, lx = F.col(temperature), F.col(light)
     return readings.filter((t > temp_open[0]) & (t < temp_open[1])
                            & (lx >= light_half_open[0]) & (lx < light_half_open[1]))

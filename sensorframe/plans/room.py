@@ -169,8 +169,17 @@ def quantile_trim_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plausible_range_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings with plausible temperature and light."""
-    return filters.plausible_range(room_readings_job(spark, data_dir))
+    """Readings with plausible temperature and light.
+
+    The bounds are also applied to the raw columns before parsing, where the
+    Parquet scan can skip row groups with them. That is the same selection:
+    NULL fails every bound and NaN fails each upper bound.
+    """
+    raw = _raw(spark, data_dir)
+    temp, light = room_log.raw_column(raw, "temperature"), room_log.raw_column(raw, "light")
+    if temp and light:
+        raw = filters.plausible_range(raw, temperature=temp, light=light)
+    return filters.plausible_range(room_log.room_readings(raw))
 
 
 def sensor_baseline(night: DataFrame) -> DataFrame:

@@ -32,22 +32,36 @@ READING_COLUMNS = ("room_id", "sensor_id", "ts", "temperature", "humidity", "lig
                    "humidity_ratio", "occupancy", "season")
 
 
-def canonical_names(df: DataFrame, aliases: dict[str, tuple[str, ...]] = MEASURE_ALIASES) -> DataFrame:
-    """Rename aliased headers (trimmed, case-insensitive) to canonical names.
+def alias_mapping(columns, aliases: dict[str, tuple[str, ...]] = MEASURE_ALIASES) -> dict[str, str]:
+    """Raw header -> canonical name for aliased headers (trimmed, case-insensitive).
 
     Two raw columns mapping to the same canonical name is an error.
     """
     mapping: dict[str, str] = {}
-    for raw in df.columns:
+    for raw in columns:
         key = raw.strip().lower()
         for canon, names in aliases.items():
             if key in names:
                 if canon in mapping.values():
                     raise ValueError(f"columns collide on {canon!r}")
                 mapping[raw] = canon
+    return mapping
+
+
+def canonical_names(df: DataFrame, aliases: dict[str, tuple[str, ...]] = MEASURE_ALIASES) -> DataFrame:
+    """Rename aliased headers (trimmed, case-insensitive) to canonical names."""
+    mapping = alias_mapping(df.columns, aliases)
     return df.withColumnsRenamed(mapping) if mapping else df
 
 
+def raw_column(df: DataFrame, canonical: str) -> str | None:
+    """The raw header that holds ``canonical`` in an unparsed log, if any."""
+    for raw, canon in alias_mapping(df.columns).items():
+        if canon == canonical:
+            return raw
+    return None
+
+
 def parse_room_log(raw: DataFrame, formats=presets.ROOM_LOG_TIME_FORMATS) -> DataFrame:
     """Add ``ts``, parsed from the first time column; NULL where it does not parse."""
     time_col = first_present(raw.columns, TIME_COLUMNS)
