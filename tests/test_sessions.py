@@ -124,3 +124,29 @@ def test_utility_gate(spark):
     r = jobs.utility_gate_job(spark, folder_of("sf0.01")).collect()[0]
     assert r.n_features == 4 and r.limit == pytest.approx(1.2 * r.baseline_rmse)
     assert r.passed == (r.candidate_rmse <= r.limit)
+
+
+def test_correlation_matrix_matches_pairwise_complete_brute_force(spark):
+    import numpy as np
+
+    from sensorframe.operators import profile
+    rows = [(1.0, 2.0, 5.0, None), (2.0, 4.1, 5.0, 1.0), (3.0, None, 5.0, None), (4.0, 7.9, 5.0, None),
+            (None, 10.2, 5.0, None), (6.0, 11.0, None, None)]
+    cols = ["a", "b", "c", "d"]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    got = {(r.a, r.b): (r.n, r.r) for r in profile.correlation_matrix(df, cols).collect()}
+    assert len(got) == 16
+    for i, x in enumerate(cols):
+        for j, y in enumerate(cols):
+            pairs = [(r[i], r[j]) for r in rows if r[i] is not None and r[j] is not None]
+            n = len(pairs)
+            xs, ys = np.array([p[0] for p in pairs]), np.array([p[1] for p in pairs])
+            if n < 2 or xs.std() == 0 or ys.std() == 0:
+                expected = None
+            else:
+                expected = float(np.corrcoef(xs, ys)[0, 1])
+            assert got[(x, y)][0] == n
+            if expected is None:
+                assert got[(x, y)][1] is None, (x, y, got[(x, y)])
+            else:
+                assert got[(x, y)][1] == pytest.approx(expected, abs=1e-12), (x, y)
