@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorframe.llm.storage import keyed_schema
 from sensorframe.sources.tables import read_table
 
 OPEN, CLOSE = "<|turn|>", "<|end|>"
@@ -86,10 +87,9 @@ def perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
                 pa.array(learn, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
                 ["conv", "speaker", "part", "n_turns", "text", "learn"])
 
-    conv_type = rows.schema["conv"].dataType.simpleString()
     out = pairs.select("conv", "part", "turns", "seen_by").mapInArrow(
-        draw, f"conv {conv_type}, speaker string, part long, n_turns int, text string, "
-              "learn array<struct<start:int,end:int>>")
+        draw, keyed_schema(rows, "conv", "speaker string, part long, n_turns int, text string, "
+                                         "learn array<struct<start:int,end:int>>"))
     return out.withColumnRenamed("conv", conv_col)
 
 

@@ -60,13 +60,23 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` with one row per text, all columns kept; of rows repeated with one id, any one stays."""
-    decided = exact_duplicates(docs, id_col, text_col, **options).where("kept")
-    kept = decided.select(F.col(id_col).alias("_id"), F.unhex("text_sha256").alias("_digest")).distinct()
-    keyed = docs.withColumns({"_id": docs[id_col], "_digest": text_digest(docs[text_col])})
-    same = keyed["_id"].eqNullSafe(kept["_id"]) & (keyed["_digest"] == kept["_digest"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["_id", "_digest"]).drop("_id", "_digest")
+    decided = stored(exact_duplicates(docs, id_col, text_col, **options)
+                     .groupBy(F.col(id_col).alias("_id"), F.unhex("text_sha256").alias("_digest"), "kept")
+                     .agg(F.count("*").alias("n")), "decided")
+    keyed = docs.withColumns({"_this": docs[id_col], "_text": text_digest(docs[text_col])})
+    same = keyed["_this"].eqNullSafe(F.col("_id")) & (keyed["_text"] == F.col("_digest"))
+    single = keyed.join(decided.where("n > 1 or not kept"), same, "left_anti")
+    repeated = keyed.join(decided.where("n > 1 and kept"), same, "left_semi").dropDuplicates(["_this", "_text"])
+    return single.unionByName(repeated).drop("_this", "_text")
 
 
 def exact_duplicates_job(spark, folder: str) -> DataFrame:
     """Which document of each set of identical texts stays, for every document."""
     return exact_duplicates(read_table(spark, folder, "documents"))
+
+
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorframe.llm.storage import stored
+from sensorframe.llm.storage import keyed_schema, stored
 from sensorframe.sources.tables import read_table
 
 GROUP_ROWS = 20_000
@@ -132,9 +132,8 @@ def pack_documents(docs: DataFrame, capacity: int, id_col: str = "doc_id", lengt
         return pd.DataFrame({"id": rows["id"], "piece": rows["piece"], "piece_start": rows["piece"] * capacity,
                              "length": rows["length"], "bin": [key[0] * 2**32 + b for b in where], "bin_start": starts})
 
-    id_type = rows.schema["id"].dataType.simpleString()
     return (pieces.groupBy("pack").applyInPandas(
-        pack, f"id {id_type}, piece long, piece_start long, length long, bin long, bin_start long")
+        pack, keyed_schema(pieces, "id", "piece long, piece_start long, length long, bin long, bin_start long"))
         .withColumnRenamed("id", id_col))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from sensorframe.session import work_path
 
@@ -16,3 +17,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = work_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keyed_schema(rows: DataFrame, key: str, others: str) -> StructType:
+    """The column ``key`` of ``rows``, whatever its type, followed by the DDL columns ``others``."""
+    return StructType([rows.schema[key], *StructType.fromDDL(others).fields])

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorframe.llm.storage import keyed_schema
 from sensorframe.llm.words import text_slices
 from sensorframe.sources.tables import read_table
 
@@ -79,8 +80,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     text = F.coalesce(docs[text_col], F.lit(""))
     rows = docs.select(docs[id_col].alias("id"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    return (rows.mapInArrow(count, f"id {id_type}, n_bytes long, n_tokens long")
+    return (rows.mapInArrow(count, keyed_schema(rows, "id", "n_bytes long, n_tokens long"))
             .select(F.col("id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))
 
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorframe.llm.storage import keyed_schema
 from sensorframe.sources.tables import read_table
 
 # Starting vocabulary of the grammar in English, German, French and Spanish.
@@ -181,8 +182,7 @@ def score_toxicity(docs: DataFrame, grammar: Grammar, id_col: str = "doc_id", te
                 pa.array([sum(f.values()) for f in found], pa.int32())], ["id", "score", "attacks"])
 
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(read, f"id {id_type}, score double, attacks int").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(read, keyed_schema(rows, "id", "score double, attacks int")).withColumnRenamed("id", id_col)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -203,3 +203,10 @@ def toxicity_job(spark, folder: str, threshold: float = 0.7) -> DataFrame:
     scored = score_toxicity(docs, grammar_from_labels(docs, read_table(spark, folder, "labels")))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"), "attacks")
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """``docs`` without the rows whose toxicity reaches ``threshold``; all columns stay."""
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "text")
+    scored = score_toxicity(whole, grammar_from_labels(docs, labels), "row")
+    return scored.where(F.col("score") < threshold).select("row.*")

@@ -30,7 +30,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Hash of a sequence from the hash of its beginning and of its next element."""
-    return mix(left * _SPREAD + right)
+    return mix(np.atleast_1d(left) * _SPREAD + right)
 
 
 def _powers(base: int, n: int) -> np.ndarray:
