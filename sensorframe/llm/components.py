@@ -8,36 +8,32 @@ from pyspark.sql import functions as F
 from sensorframe.llm.storage import stored
 
 
-def _toward_minimum(edges: DataFrame, larger_only: bool) -> DataFrame:
-    """Links neighbours to the smallest node around: of every node its larger ones, or its smaller ones and itself."""
-    if larger_only:
-        near = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        moved = near.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    else:
-        least = edges.groupBy("a").agg(F.min("b").alias("least"))
-        linked = edges.join(least, "a")
-        moved = linked.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
-            least.select("a", F.col("least").alias("b")))
-    return moved.where("a != b").distinct()
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component) of every node with an edge; a component is named after its smallest node.
 
-    ``edges`` has columns a and b of whole numbers. Each round ties the
-    neighbours of every node to the smallest among them, which keeps components
-    and ends with a star around each smallest node, after a number of rounds
-    that grows with the logarithm of the longest path. Nodes with many edges are
-    only ever aggregated and joined, never gathered. Loops and repeated edges
-    do no harm; edges with a missing end are left out.
+    ``edges`` has columns a and b of whole numbers. Every round ties the
+    neighbours of each node to the smallest node around it, first the larger
+    ones and then the smaller ones, which keeps components and ends with a star
+    around each smallest node after about as many rounds as the logarithm of the
+    longest path. Nodes with many edges are only ever aggregated and joined,
+    never gathered. Loops and repeated edges do no harm; edges with a missing
+    end are left out.
     """
-    now = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    mark = None
+    now = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     while True:
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == mark or not state[0]:
+        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        root = larger.groupBy("a").agg(F.min("b").alias("root"))
+        tied = larger.join(root, "a").select(
+            F.explode(F.array(F.struct("a", F.col("root").alias("b")), F.struct(F.col("b").alias("a"), F.col("root").alias("b")))).alias("e"))
+        now = stored(tied.select("e.*").where("a != b").distinct(), "edges")
+        roots = now.select(F.col("b").alias("star")).distinct()
+        if now.join(roots, F.col("a") == F.col("star"), "left_semi").isEmpty() and not _forked(now):
             return now.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
-                now.select(F.col("b").alias("id"), F.col("b").alias("component"))).distinct()
-        mark = state
-        now = stored(_toward_minimum(_toward_minimum(now, True), False), "edges")
+                roots.select(F.col("star").alias("id"), F.col("star").alias("component")))
+
+
+def _forked(edges: DataFrame) -> bool:
+    """Whether some node is tied to two others."""
+    return not edges.groupBy("a").agg(F.count("*").alias("n")).where("n > 1").isEmpty()

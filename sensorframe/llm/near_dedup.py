@@ -25,6 +25,7 @@ from sensorframe.sources.tables import read_table
 TOKENS = 64
 DOUBT = 0.18  # four standard deviations of a similarity estimated from 64 tokens
 PIVOTS = 24
+ALIKE = 0.7  # share of a node that stays together when its members are near-duplicates
 _FACTORS = np.random.default_rng(7).integers(1, 2**62, TOKENS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -92,22 +93,25 @@ def _split_large(rows: DataFrame, key: str, most: int, salt: Column) -> DataFram
 
 
 def _small_nodes(sets: DataFrame, trees: int, leaf: int, depth: int) -> DataFrame:
-    """(node, id): documents that share a node of at most about ``leaf`` of them in some tree."""
+    """(node, id): documents that share a node of at most about ``leaf`` of them in some tree.
+
+    Branching ends early where it no longer parts a node: its members are alike.
+    """
     branch = F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))
     rows = sets.select("id", "tokens", branch.alias("tree")).select(
-        "id", "tree", F.xxhash64("tree", _token(F.col("tree"), 0)).alias("node"))
+        "id", "tree", F.xxhash64("tree", _token(F.col("tree"), 0)).alias("node"), F.lit(2**62).alias("before"))
     leaves = None
     for level in range(1, depth + 1):
         sizes = rows.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         rows = stored(rows.join(sizes, "node"), "nodes")
-        done = rows if level == depth else rows.where(F.col("size") <= leaf)
-        done = _split_large(done, "node", leaf, F.col("tree")).select("node", "id")
+        ended = (F.col("size") <= leaf) | (F.col("size") > ALIKE * F.col("before")) | F.lit(level == depth)
+        done = _split_large(rows.where(ended).drop("before"), "node", leaf, F.col("tree")).select("node", "id")
         leaves = done if leaves is None else leaves.unionByName(done)
-        large = rows.where(F.col("size") > leaf)
-        if level == depth or large.isEmpty():
+        large = rows.where(~ended)
+        if large.isEmpty():
             break
-        rows = large.drop("size").join(sets.select("id", "tokens"), "id").select(
-            "id", "tree", F.xxhash64("node", _token(F.col("tree"), level)).alias("node"))
+        rows = large.drop("before").join(sets.select("id", "tokens"), "id").select(
+            "id", "tree", F.xxhash64("node", _token(F.col("tree"), level)).alias("node"), F.col("size").alias("before"))
     return leaves
 
 
@@ -210,7 +214,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     leaves = stored(_small_nodes(sets, trees, leaf, depth), "leaves")
     maybe = _dealt(leaves, "node", leaves.count(), 30_000).join(sets.select("id", "tokens"), "id")
     loose = maybe.groupBy("deal").applyInArrow(_compare_signatures(percent / 100 - DOUBT), "a long, b long")
-    groups = connected_components(loose).withColumnRenamed("component", "candidate")
+    groups = connected_components(stored(loose, "similar")).withColumnRenamed("component", "candidate")
     sizes = groups.groupBy("candidate").agg(F.count("*").alias("size"))
     crowded = groups.join(sizes, "candidate")
     parts = _split_large(crowded, "candidate", group_rows, F.lit(0)).unionByName(
@@ -219,7 +223,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     texts = rows.join(sets.select("id"), "id", "left_semi").dropDuplicates(["id"])
     full = _dealt(parts, "candidate", parts.count(), 3_000).join(texts, "id")
     links = full.groupBy("deal").applyInArrow(_confirm(width, percent), "a long, b long")
-    found = connected_components(links)
+    if sizes.where(F.col("size") > group_rows).isEmpty():
+        links = stored(links, "links")
+        found = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    else:
+        found = connected_components(links)
     named = sets.join(found, "id", "left").select(*known, F.coalesce("component", "id").alias("component_id"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
     return sketches.drop("tokens").join(named, known, "left").select(
