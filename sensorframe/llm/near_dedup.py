@@ -222,9 +222,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     parts = stored(parts, "candidates")
     texts = rows.join(sets.select("id"), "id", "left_semi").dropDuplicates(["id"])
     full = _dealt(parts, "candidate", parts.count(), 3_000).join(texts, "id")
-    links = full.groupBy("deal").applyInArrow(_confirm(width, percent), "a long, b long")
+    links = stored(full.groupBy("deal").applyInArrow(_confirm(width, percent), "a long, b long"), "links")
     if sizes.where(F.col("size") > group_rows).isEmpty():
-        links = stored(links, "links")
         found = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     else:
         found = connected_components(links)
