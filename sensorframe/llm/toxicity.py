@@ -44,14 +44,19 @@ SCOPE_CHARS = 200
 
 @dataclass(frozen=True)
 class Grammar:
-    """Stems with their class, and the weight of each kind of attack on the log-odds of being toxic."""
+    """Stems with their class, and the weight of each kind of attack on the log-odds of being toxic.
+
+    ``prior`` is the log-odds of any text; one without attacks has the weight ``none``.
+    """
 
     stems: dict[str, str]
     weights: dict[str, float]
-    base: float
+    none: float
+    prior: float
 
     def score(self, attacks: dict[str, int]) -> float:
-        odds = self.base + sum(self.weights.get(kind, 0.0) * min(n, 3) ** 0.5 for kind, n in attacks.items())
+        found = sum(self.weights.get(kind, 0.0) * min(n, 3) ** 0.5 for kind, n in attacks.items())
+        odds = self.prior + (found if attacks else self.none)
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
 
 
@@ -139,7 +144,7 @@ def learn_grammar(rows: DataFrame, max_rows: int = 20_000) -> Grammar:
         rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * max_rows / total))
     size = rows.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
     if not size.toxic or size.toxic == size.n:
-        return Grammar(stems, dict.fromkeys((f"{k} {s}" for k in ("insult", "threat") for s in STATES), 3.0), -3.0)
+        return Grammar(stems, dict.fromkeys((f"{k} {s}" for k in ("insult", "threat") for s in STATES), 3.0), -1.0, -2.0)
     stems |= dict.fromkeys(learn_stems(rows, size.toxic / size.n), "insult")
     seen = {(r.kind, r.label): r.n for r in _attack_counts(rows, stems).collect()}
     toxic, clean = size.toxic, size.n - size.toxic
@@ -149,7 +154,7 @@ def learn_grammar(rows: DataFrame, max_rows: int = 20_000) -> Grammar:
         return math.log((seen.get((kind, 1), 0) + 0.5) / (toxic + 1)) - math.log((seen.get((kind, 0), 0) + 0.5) / (clean + 1))
 
     kinds = [f"{k} {s}" for k in ("insult", "threat") for s in STATES]
-    return Grammar(stems, {k: max(weight(k), 0.0) for k in kinds}, weight("none") + math.log(toxic / clean))
+    return Grammar(stems, {k: max(weight(k), 0.0) for k in kinds}, weight("none"), math.log(toxic / clean))
 
 
 def _attack_counts(rows: DataFrame, stems: dict[str, str]) -> DataFrame:

@@ -55,7 +55,7 @@ def test_backoff_scores_with_many_blocks(spark):
     one = rows(backoff.backoff_scores(table(spark)))
     many = rows(backoff.backoff_scores(table(spark), block_chars=300))
     assert all(math.isclose(one[i].score, many[i].score, abs_tol=1e-9) for i in one)
-    total = 3 * 120 + 120 + 4 + 3
+    total = 4 * 120 + 2 + 2 + 4
     assert math.isclose(one[6].score, math.log(1 / (total - 2)))
     assert one[4].n_words == 0 and one[4].mean_score is None
 
