@@ -76,10 +76,12 @@ def season_of(ts: str | Column) -> Column:
 def parse_timestamp(c: str | Column, formats: Iterable[str]) -> Column:
     """First format that parses the trimmed text, as a wall-clock timestamp.
 
-    Text that matches no format, impossible dates and NULL give NULL.
+    Text that matches no format, impossible dates and NULL give NULL. The text is
+    read as UTC and counted from 1970, so the session's time zone plays no part.
     """
     text = F.regexp_replace(col(c), r"^\s+|\s+$", "")
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in formats]).cast("timestamp_ntz")
+    instant = F.coalesce(*[F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit(f + "XXX")) for f in formats])
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(secs=F.unix_seconds(instant))
 
 
 def keyed_uniform(seed: int | Column, *parts: str | Column) -> Column:
@@ -118,9 +120,3 @@ def uuid_text(high: str | Column, low: str | Column) -> Column:
                      F.lpad(F.lower(F.hex(col(low).cast("bigint"))), 16, "0"))
     return F.concat_ws("-", F.substring(hexed, 1, 8), F.substring(hexed, 9, 4), F.substring(hexed, 13, 4),
                        F.substring(hexed, 17, 4), F.substring(hexed, 21, 12))
-
-
-def first_present(columns: Sequence[str], candidates: Sequence[str]) -> str | None:
-    """The first candidate name present among ``columns``."""
-    present = set(columns)
-    return next((c for c in candidates if c in present), None)

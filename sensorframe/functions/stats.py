@@ -28,66 +28,32 @@ def kolmogorov_p_value(d: Column, n1: Column, n2: Column, terms: int = 100) -> C
     return F.when(d.isNull(), F.lit(None)).when(lam < 0.2, F.lit(1.0)).otherwise(p)
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 300):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(200)
 
 
-def regularized_beta(x: float, a: float, b: float) -> float:
-    """I_x(a, b), the regularized incomplete beta function."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+def angle_tail(angle: float, df: float) -> float:
+    """Share of Student's t distribution beyond ±√df·tan(``angle``), for 0 ≤ ``angle`` ≤ π/2.
+
+    Written in the angle, the density is proportional to cos(x)^(df−1). It is
+    integrated numerically up to π/2, or to where it has faded out.
+    """
+    end = min(math.pi / 2, angle + 12 / math.sqrt(df))
+    x = angle + (end - angle) * (_NODES + 1) / 2
+    log_scale = math.lgamma((df + 1) / 2) - math.lgamma(df / 2) - math.log(math.pi) / 2
+    density = np.exp(log_scale + (df - 1) * np.log(np.cos(x)))
+    return float(min(1.0, (end - angle) * (_WEIGHTS @ density)))
 
 
 def t_test_two_sided(t: float, df: float) -> float:
     """Two-sided p-value of Student's t with ``df`` degrees of freedom."""
     if df <= 0 or t is None or math.isnan(t):
         return float("nan")
-    if math.isinf(t):
-        return 0.0
-    return regularized_beta(df / (df + t * t), df / 2.0, 0.5)
+    return angle_tail(math.atan(abs(t) / math.sqrt(df)), df)
 
 
 @pandas_udf(DoubleType())
 def correlation_p_value(r: pd.Series, n: pd.Series) -> pd.Series:
-    """Two-sided p-value of a Pearson r from n pairs, t = r·√((n−2)/(1−r²))."""
-    out = []
-    for rv, nv in zip(r, n):
-        if rv is None or nv is None or np.isnan(rv) or nv < 3:
-            out.append(None)
-            continue
-        if abs(rv) >= 1.0:
-            out.append(0.0)
-            continue
-        t = rv * math.sqrt((nv - 2) / (1.0 - rv * rv))
-        out.append(t_test_two_sided(t, nv - 2))
-    return pd.Series(out, dtype="float64")
+    """Two-sided p-value of a Pearson r from n pairs; NULL for fewer than three."""
+    known = r.notna() & (n >= 3)
+    return pd.Series([angle_tail(math.asin(min(1.0, abs(a))), b - 2) if k else None for a, b, k in zip(r, n, known)],
+                     dtype="float64")

@@ -142,14 +142,19 @@ def add_noise(readings: DataFrame, kind: str = "white", seed: int = 42, key: str
 
 
 def poisson_draw(u: Column, lam: Column, max_terms: Column) -> Column:
-    """Inverse Poisson CDF: the smallest k with P(X ≤ k) ≥ u."""
-    init = F.struct(F.lit(0).alias("k"), F.exp(-lam).alias("pmf"), F.exp(-lam).alias("cdf"), (F.exp(-lam) >= u).alias("done"))
+    """Inverse Poisson CDF: the smallest k with P(X ≤ k) ≥ u.
+
+    Probabilities are carried as logarithms, as ``exp(-lam)`` is 0 for large rates.
+    The search also ends where a term beyond the mean no longer changes the sum.
+    """
+    init = F.struct(F.lit(0).alias("k"), (-lam).alias("log_pmf"), F.exp(-lam).alias("cdf"), (F.exp(-lam) >= u).alias("done"))
 
     def step(acc, i):
-        nxt_pmf = acc["pmf"] * lam / (i + 1)
-        nxt_cdf = acc["cdf"] + nxt_pmf
+        log_pmf = acc["log_pmf"] + F.log(lam) - F.log(i + 1)
+        cdf = acc["cdf"] + F.exp(log_pmf)
+        done = (cdf >= u) | ((i >= lam) & (cdf == acc["cdf"]))
         return F.when(acc["done"], acc).otherwise(
-            F.struct((i + 1).alias("k"), nxt_pmf.alias("pmf"), nxt_cdf.alias("cdf"), (nxt_cdf >= u).alias("done")))
+            F.struct((i + 1).alias("k"), log_pmf.alias("log_pmf"), cdf.alias("cdf"), done.alias("done")))
 
     return F.aggregate(F.sequence(F.lit(0), max_terms), init, step)["k"]
 

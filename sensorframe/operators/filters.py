@@ -1,10 +1,8 @@
 """Row filters over sensor readings: night hours, quantile trims, plausible ranges.
 
 Per-group thresholds are computed as a small aggregate (one row per group)
-and joined back. The join is left to adaptive execution: it becomes a
-broadcast when the measured aggregate is small, and a hot group's partition
-of the readings is split by the skew-join rule otherwise, so no single task
-holds a whole hot room.
+and joined back as a broadcast once its row count is known to be small, so the
+readings of a hot room are never shuffled together.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe import presets
+from sensorframe.operators.joins import lookup
 
 
 def is_night(ts: str | Column = "ts", start: int = presets.NIGHT_START_HOUR,
@@ -27,7 +26,7 @@ def night_hours(readings: DataFrame, group: str = "room_id", ts: str = "ts",
                 min_rows: int = presets.MIN_NIGHT_ROWS) -> DataFrame:
     """Night rows of groups with more than ``min_rows`` of them; all rows of the others."""
     counts = readings.groupBy(group).agg(F.count_if(is_night(ts)).alias("_n_night"))
-    joined = readings.join(counts, group, "left")
+    joined = readings.join(lookup(counts), group, "left")
     keep = is_night(ts) | (F.col("_n_night") <= min_rows)
     return joined.filter(keep).select(*readings.columns)
 
@@ -59,7 +58,7 @@ def quantile_trim(readings: DataFrame, value: str = "temperature", group: str |
     """
     groups = [group] if isinstance(group, str) else list(group)
     bounds = group_percentiles(readings, groups, value, [lower, upper], ["_lo", "_hi"], approx)
-    joined = readings.join(bounds, groups, "inner")
+    joined = readings.join(lookup(bounds), groups, "inner")
     return joined.filter(F.col(value).between(F.col("_lo"), F.col("_hi"))).select(*readings.columns)
 
 

@@ -10,13 +10,13 @@ are submitted concurrently.
 from __future__ import annotations
 
 import json
-import math
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.errors import AnalysisException
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,6 +52,11 @@ def fold_of(key: str | Column, folds: int = presets.CV_FOLDS, seed: int = preset
     return F.pmod(F.xxhash64(F.lit(seed), k), F.lit(folds)).cast("int")
 
 
+def dealt_by_key(df: DataFrame, key: str, partitions: int = presets.FOREST_PARTITIONS) -> DataFrame:
+    """``df`` in partitions and an order that depend on its rows alone, as forests sample by both."""
+    return df.repartition(partitions, key).sortWithinPartitions(key, *[c for c in df.columns if c != key])
+
+
 def forest_pipeline(inputs, target: str, trees: int = presets.FOREST_TREES, seed: int = presets.FOREST_SEED,
                     max_depth: int = presets.FOREST_MAX_DEPTH) -> Pipeline:
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="_features", handleInvalid="keep")
@@ -101,21 +106,21 @@ def fold_metrics(pred: DataFrame) -> DataFrame:
 def train_outcome_models(survey_inputs: DataFrame, targets=presets.TARGETS, inputs=presets.MODEL_INPUTS,
                          key: str = "id", trees: int = presets.FOREST_TREES, seed: int = presets.FOREST_SEED,
                          max_depth: int = presets.FOREST_MAX_DEPTH,
-                         folds: int = presets.CV_FOLDS) -> tuple[OutcomeModels, DataFrame, dict]:
+                         folds: int = presets.CV_FOLDS,
+                         partitions: int = presets.FOREST_PARTITIONS) -> tuple[OutcomeModels, DataFrame, dict]:
     """Fit one forest per target on all kept rows and cross-validate it.
 
+    A forest draws its samples partition by partition, so rows are dealt to
+    ``partitions`` by their key and sorted inside: the same rows give the same
+    models, whatever came before. Raise ``partitions`` for tables of many
+    million rows; ``max_depth`` bounds how finely a tree may split them.
+
     Returns the models, the training summary (target, n_rows, n_features,
     cv_rmse, cv_r2, residual_std) and the out-of-fold predictions per target.
     """
     train, medians = prepare_training(survey_inputs, inputs, targets)
-    train = train.select(key, *inputs, *targets).persist()
+    train = dealt_by_key(train.select(key, *inputs, *targets), key, partitions).persist()
     n_rows = train.count()
-    parts = max(1, math.ceil(n_rows / presets.FOREST_ROWS_PER_PARTITION))
-    current = train.rdd.getNumPartitions()
-    shaped = (train.coalesce(parts) if parts <= current else train.repartition(parts)).persist()
-    shaped.count()
-    train.unpersist()
-    train = shaped
     args = {"trees": trees, "seed": seed, "max_depth": max_depth}
     data = train.withColumn("_fold", fold_of(key, folds))
     # Every fit (one per target on all rows, one per target and fold) is an
@@ -154,7 +159,7 @@ def train_outcome_models(survey_inputs: DataFrame, targets=presets.TARGETS, inpu
 
 
 def baseline_compare(predictions: dict[str, DataFrame]) -> DataFrame:
-    """Leave-fold-out mean predictor against the forest per target; R² floored at 0."""
+    """Leave-fold-out mean predictor against the forest per target; R² averaged over folds, then floored at 0."""
     parts = []
     for t, oof in predictions.items():
         per_fold = oof.groupBy("fold").agg(F.sum("actual").alias("s"), F.count(F.lit(1)).alias("c"))
@@ -166,10 +171,11 @@ def baseline_compare(predictions: dict[str, DataFrame]) -> DataFrame:
         em = F.col("actual") - F.col("predicted")
         folds = scored.groupBy("fold").agg(
             F.sqrt(F.avg(eb * eb)).alias("b_rmse"), F.sqrt(F.avg(em * em)).alias("m_rmse"),
-            F.greatest(F.lit(0.0), F.lit(1.0) - F.try_divide(F.avg(eb * eb), F.var_pop("actual"))).alias("b_r2"),
-            F.greatest(F.lit(0.0), F.lit(1.0) - F.try_divide(F.avg(em * em), F.var_pop("actual"))).alias("m_r2"))
+            (F.lit(1.0) - F.try_divide(F.avg(eb * eb), F.var_pop("actual"))).alias("b_r2"),
+            (F.lit(1.0) - F.try_divide(F.avg(em * em), F.var_pop("actual"))).alias("m_r2"))
         agg = folds.agg(F.avg("b_rmse").alias("baseline_rmse"), F.avg("m_rmse").alias("model_rmse"),
-                        F.avg("b_r2").alias("baseline_r2"), F.avg("m_r2").alias("model_r2"))
+                        F.greatest(F.lit(0.0), F.avg("b_r2")).alias("baseline_r2"),
+                        F.greatest(F.lit(0.0), F.avg("m_r2")).alias("model_r2"))
         parts.append(agg.select(F.lit(t).alias("target"), "baseline_rmse", "model_rmse", "baseline_r2", "model_r2",
                                 (F.lit(100.0) * (F.col("baseline_rmse") - F.col("model_rmse"))
                                  / F.col("baseline_rmse")).alias("rmse_gain_pct")))
@@ -203,24 +209,29 @@ def save_models(bundle: OutcomeModels, folder: str) -> None:
         os.path.join(folder, METADATA_FILE))
 
 
-def load_models(folder: str, targets=presets.TARGETS) -> OutcomeModels:
-    """Load metadata (required) and every target's forest that exists (missing ones are skipped)."""
-    spark = _session()
-    meta_path = os.path.join(folder, METADATA_FILE)
+def _first_line(path: str):
+    """First line of a text file or folder; None where there is nothing. Other failures are raised."""
     try:
-        text = spark.read.text(meta_path).first()
-    except Exception as err:
-        raise FileNotFoundError(f"model metadata missing under {folder}") from err
+        return _session().read.text(path).first()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def load_models(folder: str, targets=presets.TARGETS) -> OutcomeModels:
+    """Load metadata (required) and every target's forest; one that is absent is skipped, a damaged one is an error."""
+    text = _first_line(os.path.join(folder, METADATA_FILE))
     if text is None:
         raise FileNotFoundError(f"model metadata missing under {folder}")
     meta = json.loads(text[0])
     bundle = OutcomeModels(inputs=meta["inputs"], medians=meta["medians"], residual_std=meta["residual_std"],
                            n_rows=meta.get("n_rows", 0))
+
     def load(t):
-        try:
-            return t, PipelineModel.load(os.path.join(folder, t))
-        except Exception:
-            return t, None
+        path = os.path.join(folder, t)
+        absent = t not in meta["targets"] and _first_line(os.path.join(path, "metadata")) is None
+        return t, None if absent else PipelineModel.load(path)
 
     for t, model in _parallel(load, list(targets)):
         if model is not None:

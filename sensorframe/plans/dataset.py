@@ -17,6 +17,7 @@ from sensorframe.plans.sessions import exposure_indices
 from sensorframe.plans.signals import THERMOSTAT_ORDER, thermostat_series
 from sensorframe.session import work_path
 from sensorframe.sources import export, strata
+from sensorframe.sources.export import written
 from sensorframe.sources.tables import read_table
 
 GLOBAL_SEED = 42
@@ -70,77 +71,68 @@ def labelled_dataset_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_csv_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the session table as header CSV with JSON series cells and return the rows read back."""
+    """Write the session table as header CSV with JSON series cells, check it, and return the rows read back."""
     sessions = read_table(spark, data_dir, "sleep_sessions")
-    return export.write_session_csv(sessions, work_path(spark, "sessions_csv"))
+    return export.checked_session_csv(sessions, work_path(spark, "sessions_csv"))
 
 
 def dataset_manifest_job(spark: SparkSession, data_dir: str, created_on: datetime.date | None = None) -> DataFrame:
-    """Describe the session table and write the description as JSON next to a copy of it."""
-    sessions = read_table(spark, data_dir, "sleep_sessions")
-    folder = work_path(spark, "sessions_manifest")
-    sessions.write.mode("overwrite").parquet(folder)
-    return export.write_manifest(spark.read.parquet(folder), folder, created_on)
+    """Describe the session table and write the description as JSON."""
+    return export.write_manifest(read_table(spark, data_dir, "sleep_sessions"), work_path(spark, "sleep_sessions"), created_on)
+
+
+def _day_series(df: DataFrame, key: str, ts: str = "ts") -> DataFrame:
+    """``df`` with a column ``_series`` that parts each ``key`` by day, which bounds how long a series gets."""
+    return df.withColumn("_series", F.concat_ws(" ", F.col(key).cast("string"), F.to_date(ts).cast("string")))
+
+
+def _log_figures(night: DataFrame) -> list[tuple]:
+    """Levels, light events and persistence of night readings as (measure, value, source, n_samples)."""
+    low, high = night.agg(F.percentile("temperature", F.array(F.lit(0.05), F.lit(0.95)))).first()[0] or (None, None)
+    t = F.when(F.col("temperature").between(F.lit(low), F.lit(high)), F.col("temperature"))
+    dim = F.when(F.col("light") < 100, F.col("light"))
+    level = night.agg(F.count(t).alias("nt"), F.avg(t), F.stddev_samp(t), F.min(t), F.max(t),
+                      F.count(dim).alias("nd"), F.avg(dim), F.stddev_samp(dim)).first()
+    before = logs.previous_present(night.select("sensor_id", "ts", "light"), "sensor_id", ["ts", "light"], "light")
+    lit, dark = F.col("light") > 10, F.col("_prev") <= 10
+    ev = before.agg(F.count(F.lit(1)).alias("rows"), F.count_if(lit).alias("lit"), F.count_if(lit & dark).alias("edges"),
+                    F.count_if(lit & F.coalesce(dark, F.lit(True))).alias("events")).first()
+    paired = logs.previous_present(night.where("temperature is not null").select("sensor_id", "ts", "temperature"),
+                                   "sensor_id", ["ts", "temperature"], "temperature")
+    again = paired.agg(safe_corr("_prev", "temperature"), F.count("_prev")).first()
+    return [*[(f"night temperature {name}", v, "room_log", level.nt) for name, v in zip(("mean", "std", "min", "max"), level[1:5])],
+            ("dim night light mean", level[6], "room_log", level.nd), ("dim night light std", level[7], "room_log", level.nd),
+            ("light events per 480 readings", ev.edges / max(1.0, ev.rows / 480), "room_log", ev.rows),
+            ("readings per light event", ev.lit / ev.events if ev.events else None, "room_log", ev.events),
+            ("temperature correlation with the reading before", again[0], "room_log", again[1])]
 
 
-def calibration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calibration profile: night temperature and light levels, light events, autocorrelation,
-    dominant and heating periods, survey outcome levels and the columns most correlated with efficiency.
+def calibration_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the logs and the survey say about real nights: measure, value, source, n_samples.
 
-    Each field falls back to its default when the data cannot support it.
+    A figure that its source cannot support has no value. Periods are medians
+    over the days of each sensor or thermostat.
     """
-    d = presets.SENSOR_DEFAULTS
-    readings = room_readings_job(spark, data_dir)
-    # Five aggregates below read the night readings; parse, de-duplicate and
-    # filter the log once into a table in the shared work folder, so each pass
-    # scans only the columns it needs and a lost executor costs no re-parse.
-    night_dir = work_path(spark, "calibration_night")
-    filters.night_hours(readings).write.parquet(night_dir)
-    night = spark.read.parquet(night_dir)
-    whole = night.withColumn("_all", F.lit(1))
-    temp = filters.quantile_trim(whole.filter(F.col("temperature").isNotNull()), "temperature", "_all")
-    t = temp.agg(F.avg("temperature").alias("temp_mean"), F.stddev_samp("temperature").alias("temp_std"),
-                 F.min("temperature").alias("temp_min"), F.max("temperature").alias("temp_max")).first()
-    low = F.when(F.col("light") < 100, F.col("light"))
-    lt = night.agg(F.count(low).alias("n"), F.avg(low).alias("m"), F.stddev_samp(low).alias("s")).first()
-    ev = logs.light_event_rate(night).agg(F.sum("n_edges").alias("e"), F.sum("n_rows").alias("r"),
-                                          F.sum(F.when(F.col("n_edges") > 0, 1).otherwise(0)).alias("k")).first()
-    paired = logs.previous_present(night.filter(F.col("temperature").isNotNull()).select("sensor_id", "ts", "temperature"),
-                                   "sensor_id", ["ts", "temperature"], "temperature")
-    ac = paired.agg(safe_corr("_prev", "temperature").alias("r"), F.count("temperature").alias("n")).first()
-    dom = spectra.dominant_frequency(night, "temperature", "sensor_id", "ts", dt=1.0) \
-        .agg(F.median("freq_per_minute").alias("f")).first()
-    hv = spectra.dominant_period(thermostat_series(read_table(spark, data_dir, "thermostat_log")), "device_id",
-                                 THERMOSTAT_ORDER, "indoor_temp").filter(F.col("k").isNotNull()) \
-        .agg(F.median("period_samples").alias("p")).first()
-    outcomes = survey_jobs.outcome_means(survey_jobs.survey_table(spark, data_dir)).first()
-    top = [r.column for r in survey_jobs.top_correlates_job(spark, data_dir).orderBy("rank").collect()]
-
-    def pick(v, default):
-        return float(v) if v is not None else default
-
-    rate = None
-    if ev is not None and ev.r:
-        rate = ev.e / max(1.0, ev.r / 480.0) if ev.e else None
-    row = {
-        "temp_mean": pick(t.temp_mean, d["temp_mean"]), "temp_std": pick(t.temp_std, d["temp_std"]),
-        "temp_min": pick(t.temp_min, d["temp_min"]), "temp_max": pick(t.temp_max, d["temp_max"]),
-        "temp_autocorr_lag1": min(0.999, max(0.8, ac.r)) if ac.r is not None and ac.n > 2 else d["temp_autocorr_lag1"],
-        "temp_dominant_freq_cpm": pick(dom.f, d["temp_dominant_freq_cpm"]),
-        "light_night_mean": float(lt.m) if lt.n > 10 else d["light_night_mean"],
-        "light_night_std": max(0.5, float(lt.s)) if lt.n > 10 and lt.s is not None else d["light_night_std"],
-        "light_event_lambda": min(8.0, max(0.5, rate)) if rate is not None else d["light_event_lambda"],
-        "light_event_duration_mean": d["light_event_duration_mean"],
-        "sleep_efficiency_mean": outcomes.sleep_efficiency_mean, "sleep_efficiency_std": outcomes.sleep_efficiency_std,
-        "awakenings_mean": outcomes.awakenings_mean, "rem_pct_mean": outcomes.rem_pct_mean,
-        "deep_pct_mean": outcomes.deep_pct_mean, "light_pct_mean": outcomes.light_pct_mean,
-        "top_correlated_features": top, "hvac_period_min": pick(hv.p if hv else None, d["hvac_period_min"]),
-    }
-    schema = ", ".join(f"{k} {'array<string>' if k == 'top_correlated_features' else 'double'}" for k in row)
-    return spark.createDataFrame([tuple(row.values())], schema)
+    night = written(filters.night_hours(room_readings_job(spark, data_dir)), "calibration_night")
+    rows = _log_figures(night)
+    waves = spectra.dominant_frequency(_day_series(night, "sensor_id"), "temperature", "_series", "ts", dt=1.0)
+    f = waves.agg(F.median("freq_per_minute"), F.count("freq_per_minute")).first()
+    rows.append(("strongest temperature frequency per minute", f[0], "room_log", f[1]))
+    heating = _day_series(thermostat_series(read_table(spark, data_dir, "thermostat_log")), "device_id")
+    p = spectra.dominant_period(heating, "_series", THERMOSTAT_ORDER, "indoor_temp").where("k is not null").agg(
+        F.median("period_samples"), F.count("k")).first()
+    rows.append(("heating period in minutes", p[0], "thermostat_log", p[1]))
+    nights = survey_jobs.survey_table(spark, data_dir)
+    size = nights.count()
+    outcomes = survey_jobs.outcome_means(nights).first().asDict()
+    rows += [(name.replace("_", " "), v, "sleep_survey", size) for name, v in outcomes.items() if isinstance(v, float)]
+    rows += [(f"sleep efficiency correlation with {r.column}", r.r, "sleep_survey", size)
+             for r in survey_jobs.top_correlates_job(spark, data_dir).orderBy("rank").collect()]
+    return spark.createDataFrame([(m, None if v is None else float(v), s, n) for m, v, s, n in rows],
+                                 "measure string, value double, source string, n_samples bigint")
 
 
 def reference_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calibration profile built from the room log, thermostat log and survey."""
-    return calibration_profile(spark, data_dir)
+    """Measured figures of real nights, by which made-up or new data can be judged."""
+    return calibration_figures(spark, data_dir)
 

@@ -7,26 +7,25 @@ the survey file it came from, and shared by the jobs that need it.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorframe import presets
 from sensorframe.operators import models, regression
 from sensorframe.plans import survey as survey_jobs
 from sensorframe.session import work_path
+from sensorframe.sources.export import written
+from sensorframe.sources.tables import read_table
 
 _TRAINED: dict[tuple, tuple] = {}
 
 
 def _survey_signature(spark: SparkSession, data_dir: str) -> tuple:
-    path = os.path.join(data_dir, "sleep_survey.parquet")
-    try:
-        stat = os.stat(path)
-        stamp = (stat.st_mtime_ns, stat.st_size)
-    except OSError:
-        stamp = ()
-    return spark.sparkContext.applicationId, os.path.abspath(data_dir), stamp
+    """Number, size and latest change of the survey's files, as Spark's own reader lists them."""
+    files = read_table(spark, data_dir, "sleep_survey").select("_metadata.*").select(
+        "file_path", "file_size", "file_modification_time").distinct()
+    stamp = files.agg(F.count(F.lit(1)), F.sum("file_size"), F.max("file_modification_time").cast("string")).first()
+    return spark.sparkContext.applicationId, data_dir, *stamp
 
 
 def survey_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +42,15 @@ def trained(spark: SparkSession, data_dir: str):
 
 
 def outcome_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One forest per outcome: rows kept, inputs, cross-validated RMSE and R², residual spread."""
-    return trained(spark, data_dir)[1]
+    """Train and save one forest per outcome: rows kept, inputs, cross-validated RMSE and R², residual spread.
+
+    The saved models are loaded again and must predict the same as the fitted ones.
+    """
+    bundle, summary, _ = trained(spark, data_dir)
+    back = model_roundtrip(spark, bundle, survey_model_table(spark, data_dir), work_path(spark, "outcome_models"))
+    if back.where("max_abs_diff = 0").count() < len(bundle.models):
+        raise ValueError("the saved outcome models do not predict what the fitted ones do")
+    return summary
 
 
 def baseline_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,3 +135,48 @@ def regression_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
                            regression.predict_linear(coef).alias("predicted"))
     return regression.regression_metrics(pairs)
 
+
+
+def session_efficiency_model(sessions: DataFrame, seed: int = presets.FOREST_SEED, trees: int = 100, top: int = 15) -> DataFrame:
+    """Fit a forest of sleep efficiency on the 29 features of four fifths of the sessions, and test it on the rest.
+
+    ``sessions`` has one row per session. Returns one row: sizes, accuracy on
+    held-out sessions and the inputs that matter most.
+    """
+    inputs, target, key = list(presets.FEATURE_COLUMNS), "sleep_efficiency", "session_index"
+    rows = sessions.select(key, *[F.col(c).cast("double").alias(c) for c in inputs], target).fillna(0.0, inputs)
+    rows = models.dealt_by_key(rows.where(F.col(target).isNotNull()), key)
+    test = models.fold_of(key, 5, seed) == 0
+    fitted = models.forest_pipeline(inputs, target, trees, seed).fit(rows.where(~test))
+    pairs = fitted.transform(rows.where(test)).select(
+        F.lit(target).alias("target"), F.col(target).alias("actual"), F.col(f"pred_{target}").alias("predicted"))
+    weights = fitted.stages[-1].featureImportances.toArray().tolist()
+    ranked = sorted(zip(inputs, weights), key=lambda p: (-p[1], p[0]))[:top]
+    best = F.array(*[F.struct(F.lit(name).alias("feature"), F.lit(w).alias("importance")) for name, w in ranked])
+    return regression.regression_metrics(pairs).select(
+        F.lit(rows.count()).cast("bigint").alias("n_sessions"), F.col("n").alias("n_test"), "rmse", "r2", "mae",
+        "mean_residual", best.alias("top_inputs"))
+
+
+def session_efficiency_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well bedroom features alone predict sleep efficiency, and which of them do."""
+    from sensorframe.plans.sessions import sessions_table
+    return session_efficiency_model(sessions_table(spark, data_dir))
+
+
+def survey_holdout_residuals(survey_inputs: DataFrame, target: str = "sleep_efficiency", seed: int = presets.FOREST_SEED) -> DataFrame:
+    """Actual and predicted outcome of every fourth surveyed night, from a forest trained on the other nights."""
+    nights, _ = models.prepare_training(survey_inputs)
+    nights = models.dealt_by_key(nights.select("id", *presets.MODEL_INPUTS, target), "id")
+    test = models.fold_of("id", 4, seed) == 0
+    fitted = models.forest_pipeline(presets.MODEL_INPUTS, target, seed=seed).fit(nights.where(~test))
+    actual, predicted = F.col(target).cast("double"), F.col(f"pred_{target}")
+    return fitted.transform(nights.where(test)).select(
+        "id", actual.alias("actual"), predicted.alias("predicted"), (actual - predicted).alias("residual"))
+
+
+def survey_holdout_residuals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residual of every held-out survey night; their accuracy is written as a table beside them."""
+    residuals = written(survey_holdout_residuals(survey_model_table(spark, data_dir)), "survey_residuals")
+    written(regression.regression_metrics(residuals.withColumn("target", F.lit("sleep_efficiency"))), "survey_accuracy")
+    return residuals

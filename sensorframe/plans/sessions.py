@@ -11,6 +11,7 @@ from sensorframe.operators.filters import group_percentiles
 from sensorframe.operators.series import clean_series
 from sensorframe.plans import survey as survey_jobs
 from sensorframe.plans.room import room_readings_job
+from sensorframe.sources.export import written
 from sensorframe.sources.tables import read_table
 
 # DuckDB prelude: one row per session.
@@ -427,5 +428,5 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_validation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distribution tests, utility gate and rule checks of the session table, with the overall score."""
-    return validation_report(spark, data_dir)
+    """Write the checks of the session table with their overall score, and return the written report."""
+    return written(validation_report(spark, data_dir), "validation_report")

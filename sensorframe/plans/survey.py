@@ -10,6 +10,7 @@ from sensorframe.functions.columns import keyed_uniform
 from sensorframe.operators import profile
 from sensorframe.operators.labels import normalize_shares
 from sensorframe.sources import survey
+from sensorframe.sources.export import written
 from sensorframe.sources.tables import read_table
 
 # DuckDB prelude: the typed survey, one row per id.
@@ -112,8 +113,8 @@ def survey_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed survey, one row per id."""
-    return survey_table(spark, data_dir)
+    """Write the typed survey, one row per id, and return the written table."""
+    return written(survey_table(spark, data_dir), "survey_nights")
 
 
 def model_inputs(nights: DataFrame) -> DataFrame:

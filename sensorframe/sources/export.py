@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from sensorframe import presets
+from sensorframe.session import work_path
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": ""}
 
@@ -90,3 +91,24 @@ def write_session_table(spark: SparkSession, sessions: DataFrame, folder: str,
     write_manifest(written, paths["parquet"], created_on)
     paths["manifest"] = paths["parquet"] + ".manifest.json"
     return paths
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder in the shared work folder, and read back from there."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _content(df: DataFrame) -> tuple:
+    """Row count and two order-free sums of row hashes: equal for tables with the same rows."""
+    row = F.xxhash64(*[F.col(c) for c in df.columns])
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)")), F.bit_xor(row)).first())
+
+
+def checked_session_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write the table as CSV and return what was read back; an error if that differs from the input."""
+    back = write_session_csv(df, path)
+    if _content(back) != _content(series_as_json(df)):
+        raise ValueError(f"the CSV files in {path} do not hold the rows that were written")
+    return back

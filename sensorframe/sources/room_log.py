@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe import presets
-from sensorframe.functions.columns import first_present, nan_to_null, parse_timestamp, season_of
+from sensorframe.functions.columns import nan_to_null, parse_timestamp, season_of
 
 # Canonical reading columns and the raw header spellings they accept (case and padding ignored).
 MEASURE_ALIASES = {
@@ -25,9 +25,6 @@ MEASURE_ALIASES = {
     "occupancy": ("occupancy",),
 }
 
-# Timestamp column names tried in order.
-TIME_COLUMNS = ("date", "Date", "timestamp", "Timestamp", "time", "Time", "datetime")
-
 READING_COLUMNS = ("room_id", "sensor_id", "ts", "temperature", "humidity", "light", "co2",
                    "humidity_ratio", "occupancy", "season")
 
@@ -62,17 +59,14 @@ def raw_column(df: DataFrame, canonical: str) -> str | None:
     return None
 
 
-def parse_room_log(raw: DataFrame, formats=presets.ROOM_LOG_TIME_FORMATS) -> DataFrame:
-    """Add ``ts``, parsed from the first time column; NULL where it does not parse."""
-    time_col = first_present(raw.columns, TIME_COLUMNS)
-    if time_col is None:
-        raise ValueError("no timestamp column in the room log")
-    return raw.withColumn("_ts", parse_timestamp(time_col, formats))
+def parse_room_log(raw: DataFrame, time_column: str = "date", formats=presets.ROOM_LOG_TIME_FORMATS) -> DataFrame:
+    """Add ``_ts``, parsed from the text in ``time_column``; NULL where it does not parse."""
+    return raw.withColumn("_ts", parse_timestamp(time_column, formats))
 
 
-def room_readings(raw: DataFrame) -> DataFrame:
+def room_readings(raw: DataFrame, time_column: str = "date") -> DataFrame:
     """Parsed rows as typed readings, repeats removed, NaN as NULL, with the season of ``ts``."""
-    df = canonical_names(parse_room_log(raw)).filter(F.col("_ts").isNotNull())
+    df = canonical_names(parse_room_log(raw, time_column)).filter(F.col("_ts").isNotNull())
     measures = [nan_to_null(c).cast("double").alias(c) for c in
                 ("temperature", "humidity", "light", "co2", "humidity_ratio")]
     out = df.select(F.col("room_id").cast("bigint"), F.col("sensor_id").cast("bigint"), F.col("_ts").alias("ts"),
@@ -80,9 +74,9 @@ def room_readings(raw: DataFrame) -> DataFrame:
     return out.dropDuplicates()
 
 
-def quarantined_rows(raw: DataFrame) -> DataFrame:
+def quarantined_rows(raw: DataFrame, time_column: str = "date") -> DataFrame:
     """Rows whose time does not parse, with their raw values."""
-    return parse_room_log(raw).filter(F.col("_ts").isNull()).drop("_ts")
+    return parse_room_log(raw, time_column).filter(F.col("_ts").isNull()).drop("_ts")
 
 
 def ingest_room_log(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
@@ -95,6 +89,7 @@ def ingest_room_log(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFr
     readings_path = os.path.join(out_dir, "readings")
     quarantine_path = os.path.join(out_dir, "quarantine")
     quarantined_rows(raw).write.mode("overwrite").parquet(quarantine_path)
-    (room_readings(raw).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    readings = room_readings(raw)
+    (readings.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("season").parquet(readings_path))
-    return spark.read.parquet(readings_path).select(*READING_COLUMNS)
+    return spark.read.schema(readings.schema).parquet(readings_path).select(*READING_COLUMNS)

@@ -92,10 +92,19 @@ def test_manifest(spark):
     assert m.seasons == [s for s in presets.SEASONS if s in m.seasons]
 
 
-def test_calibration_profile(spark):
-    row = jobs.reference_calibration_job(spark, folder_of("sf0.01")).collect()[0]
-    assert 0.8 <= row.temp_autocorr_lag1 <= 0.999
-    assert 0.5 <= row.light_event_lambda <= 8
-    assert row.temp_min <= row.temp_mean <= row.temp_max
-    assert len(row.top_correlated_features) == 10 and row.top_correlated_features[0] == "sleep_efficiency"
-    assert 20 <= row.hvac_period_min <= 120
+def test_calibration_figures(spark):
+    rows = {r.measure: r for r in jobs.reference_calibration_job(spark, folder_of("sf0.01")).collect()}
+    low, mean, high = (rows[f"night temperature {x}"].value for x in ("min", "mean", "max"))
+    assert low <= mean <= high
+    assert rows["readings per light event"].value >= 1 and rows["light events per 480 readings"].value > 0
+    assert 20 <= rows["heating period in minutes"].value <= 120
+    assert all(r.n_samples > 0 for r in rows.values())
+
+
+def test_changed_csv_is_noticed(spark, tmp_path, monkeypatch):
+    sessions = spark.read.parquet(os.path.join(folder_of("odd"), "sleep_sessions.parquet"))
+    assert export.checked_session_csv(sessions, str(tmp_path / "good")).count() == sessions.count()
+    write = export.write_session_csv
+    monkeypatch.setattr(export, "write_session_csv", lambda df, path: write(df.withColumn("season", F.lit("x")), path))
+    with pytest.raises(ValueError):
+        export.checked_session_csv(sessions, str(tmp_path / "bad"))
