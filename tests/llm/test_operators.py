@@ -148,3 +148,13 @@ def test_quality_separates_noise(spark):
     got = rows(quality.judge_quality(docs, docs.where("doc_id < 300")))
     assert not got[300].kept and got[301].kept and got[301].perplexity is None
     assert sum(got[i].kept for i in range(300)) >= 295
+
+
+def test_quality_model_shares_out_all_probability(spark):
+    rng = np.random.default_rng(2)
+    model = quality.train(table(spark, [" ".join(rng.choice(WORDS[:12], 30)) for _ in range(60)]))
+    seen = np.flatnonzero(model.single > model.single.min())
+    unseen = np.flatnonzero(model.single == model.single.min())[:1]
+    last = np.concatenate([seen, unseen])
+    for before in (quality.START << 20 | quality.START, seen[-1] << 20 | seen[-2], seen[-1] << 20 | unseen[0]):
+        assert math.isclose(model.probabilities(before << 20 | last).sum(), 1, abs_tol=1e-4)
