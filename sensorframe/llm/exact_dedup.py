@@ -66,6 +66,8 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     keyed = docs.withColumns({"_this": docs[id_col], "_text": text_digest(docs[text_col])})
     same = keyed["_this"].eqNullSafe(F.col("_id")) & (keyed["_text"] == F.col("_digest"))
     single = keyed.join(decided.where("n > 1 or not kept"), same, "left_anti")
+    if decided.where("n > 1 and kept").isEmpty():
+        return single.drop("_this", "_text")
     repeated = keyed.join(decided.where("n > 1 and kept"), same, "left_semi").dropDuplicates(["_this", "_text"])
     return single.unionByName(repeated).drop("_this", "_text")
 
