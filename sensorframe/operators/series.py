@@ -175,6 +175,28 @@ def session_features(readings: DataFrame, key: str = "session_index", order: str
     return reduce_series(df, exprs, key, order, channels, need_previous=prev)
 
 
+def long_session_features(readings: DataFrame, key: str = "session_index", order: str = "step",
+                          dt: float = presets.DT_MINUTES, bucket_steps: int = 2000) -> DataFrame:
+    """The features of :func:`session_features` for sessions of any length.
+
+    Windows run inside buckets of ``bucket_steps`` steps, and each bucket starts
+    from the last present samples of the buckets before it. A session that holds
+    half of all readings is so spread over many tasks, and counts as one series.
+    """
+    channels = [c for c in presets.CHANNELS if c in readings.columns]
+    bucket = [key, "_bucket"]
+    rows = readings.select(key, order, F.floor(F.col(order) / bucket_steps).alias("_bucket"),
+                           *[nan_to_null(c).alias(c) for c in channels])
+    rows = rows.repartition(*bucket).dropDuplicates([*bucket, order])
+    before = [c for c in ("temperature", "light", "sound") if c in channels]
+    ends = rows.groupBy(*bucket).agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_end_{c}") for c in before])
+    earlier = order_window(key, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*bucket, *[F.last(f"_end_{c}", ignorenulls=True).over(earlier).alias(f"_carry_{c}") for c in before])
+    df = with_previous(rows, bucket, order, before).join(carried, bucket)
+    df = df.withColumns({f"_prev_{c}": F.coalesce(f"_prev_{c}", f"_carry_{c}") for c in before})
+    return reduce_series(df, feature_exprs(channels, dt), key, order, channels)
+
+
 def series_stats(readings: DataFrame, key: str = "session_index", order: str = "step") -> DataFrame:
     """Count, mean, population std, min, max and range per key and channel (long form)."""
     df = clean_series(readings, key, order)

@@ -181,3 +181,8 @@ def series_head_job(spark: SparkSession, data_dir: str, n: int = 12) -> DataFram
     """The first ``n`` readings of every session."""
     return series.series_head(_readings(spark, data_dir), n)
 
+
+
+def monitor_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 29 features of bedroom monitor sessions, one of which may span many nights and hold half of all readings."""
+    return series.long_session_features(read_table(spark, data_dir, "monitor_readings"))

@@ -180,3 +180,27 @@ def survey_holdout_residuals_job(spark: SparkSession, data_dir: str) -> DataFram
     residuals = written(survey_holdout_residuals(survey_model_table(spark, data_dir)), "survey_residuals")
     written(regression.regression_metrics(residuals.withColumn("target", F.lit("sleep_efficiency"))), "survey_accuracy")
     return residuals
+
+
+def room_night_scores(nights: DataFrame, sessions: DataFrame, trees: int = 100, seed: int = presets.FOREST_SEED) -> DataFrame:
+    """Predicted sleep efficiency of each night, from a forest trained on labelled sessions.
+
+    Inputs are the features that both tables have; missing ones count as 0. A
+    night without temperature or without light gets no prediction.
+    """
+    target, key = "sleep_efficiency", "session_index"
+    inputs = [c for c in presets.FEATURE_COLUMNS if c in nights.columns and c in sessions.columns]
+    rows = sessions.where(F.col(target).isNotNull()).select(key, target, *[F.col(c).cast("double").alias(c) for c in inputs])
+    fitted = models.forest_pipeline(inputs, target, trees, seed).fit(models.dealt_by_key(rows.fillna(0.0, inputs), key))
+    measured = F.col("temp_mean").isNotNull() & F.col("light_mean").isNotNull()
+    asked = nights.select("room_id", "sensor_id", "night_date", "n_steps", measured.alias("_measured"),
+                          *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in inputs])
+    return fitted.transform(asked).select("room_id", "sensor_id", "night_date", "n_steps",
+                                          F.when(F.col("_measured"), F.col(f"pred_{target}")).alias("predicted_efficiency"))
+
+
+def room_night_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well people would sleep in each real night of the room log, by a forest trained on the labelled sessions."""
+    from sensorframe.plans.room import room_night_features_job
+    from sensorframe.plans.sessions import sessions_table
+    return room_night_scores(room_night_features_job(spark, data_dir), sessions_table(spark, data_dir))

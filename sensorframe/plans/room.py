@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import nan_to_null
-from sensorframe.operators import filters, logs
+from sensorframe.operators import filters, logs, series
 from sensorframe.session import work_path
 from sensorframe.sources import room_log
 from sensorframe.sources.tables import read_table
@@ -275,3 +275,29 @@ def approx_room_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFra
 def approx_room_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate temperature quantiles per room over the whole room log."""
     return approx_room_quantiles(room_readings_job(spark, data_dir))
+
+
+NIGHT_RANGES = {"temperature": (15.0, 32.0), "light": (0.0, 500.0), "humidity": (0.0, 100.0)}
+
+
+def room_night_features(readings: DataFrame) -> DataFrame:
+    """Session features of every night of every room sensor, from readings at any pace.
+
+    A night runs from 22:00 to before 06:00 and is named after the day it starts.
+    Its series has one sample per five minutes, the mean of the plausible
+    readings there; ``n_steps`` counts the samples. Nights without any are left out.
+    """
+    night, steps = ["room_id", "sensor_id", "night_date"], F.hour("ts") * 60 + F.minute("ts") + 120
+    plausible = [F.when(F.col(c).between(*bounds), F.col(c)).alias(c) for c, bounds in NIGHT_RANGES.items()]
+    rows = readings.where((F.hour("ts") >= 22) | (F.hour("ts") < 6)).select(
+        "room_id", "sensor_id", F.to_date(F.col("ts") - F.expr("INTERVAL 6 HOURS")).alias("night_date"),
+        F.floor(steps % 1440 / 5).cast("int").alias("step"), *plausible)
+    samples = rows.groupBy(*night, "step").agg(*[F.round(F.avg(c), 6).alias(c) for c in NIGHT_RANGES])
+    samples = samples.where(F.coalesce(*NIGHT_RANGES).isNotNull())
+    exprs = {"n_steps": F.count(F.lit(1)).cast("int")} | series.feature_exprs(list(NIGHT_RANGES))
+    return series.reduce_series(samples, exprs, night, "step", list(NIGHT_RANGES), need_previous=["temperature", "light"])
+
+
+def room_night_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session features of every night in the room log, so that real nights compare with labelled sessions."""
+    return room_night_features(room_readings_job(spark, data_dir))

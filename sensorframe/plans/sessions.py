@@ -430,3 +430,9 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_validation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the checks of the session table with their overall score, and return the written report."""
     return written(validation_report(spark, data_dir), "validation_report")
+
+
+def season_outcome_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, spread and quartiles of sleep efficiency and awakenings per season."""
+    figures = profile.describe(sessions_table(spark, data_dir), ["sleep_efficiency", "awakenings"], ["season"])
+    return figures.withColumnRenamed("column", "outcome")

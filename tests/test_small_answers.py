@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from sensorframe import presets
 from sensorframe.functions.columns import keyed_uniform, parse_timestamp
-from sensorframe.operators import augment, filters, models, profile
-from sensorframe.plans.models import session_efficiency_model
+from sensorframe.operators import augment, filters, models, profile, series
+from sensorframe.plans.models import room_night_scores, session_efficiency_model
+from sensorframe.plans.room import room_night_features
 from sensorframe.sources import room_log
 from sensorframe.sources.thermostat import thermostat_minutes
 
@@ -94,3 +95,37 @@ def test_thermostat_minutes(spark):
         {c: F.lit(None).cast("double") for c in ("outdoor_temp", "setpoint_temp", "relative_humidity")})
     got = {r.minute: (r.indoor_temp, r.hvac_mode) for r in thermostat_minutes(raw.unionByName(raw)).collect()}
     assert got == {at: (21.0, "heat"), at + 60 * sec: (None, None)}
+
+
+def test_long_sessions_are_one_series(spark):
+    rows = [(s, i, None if i % 7 < 5 else 18.0 + i % 4, 20.0 if 8 <= i < 14 else 1.0, 60.0 if i % 9 == 0 else None, float(i))
+            for s in (1, 2) for i in range(30 * s)] + [(1, 3, None, 1.0, None, 3.0)]
+    df = spark.createDataFrame(rows, "session_index long, step int, temperature double, light double, sound double, humidity double")
+    got = {r.session_index: r.asDict() for r in series.long_session_features(df, bucket_steps=4).collect()}
+    whole = {r.session_index: r.asDict() for r in series.session_features(df).collect()}
+    assert got[1]["light_event_count"] == 1 and set(got) == {1, 2}
+    for s in whole:
+        assert got[s] == pytest.approx(whole[s])
+
+
+def test_nights_of_a_room_sensor(spark):
+    at = datetime.datetime
+    rows = [(at(2025, 3, 1, 22, 0), 20.0, 0.0), (at(2025, 3, 1, 22, 4), 22.0, 30.0), (at(2025, 3, 2, 5, 59), 24.0, 600.0),
+            (at(2025, 3, 2, 6, 0), 30.0, 5.0), (at(2025, 3, 2, 23, 0), 85.0, 4.0)]
+    df = spark.createDataFrame([(1, 2, t, a, b, None) for t, a, b in rows],
+                               "room_id long, sensor_id long, ts timestamp_ntz, temperature double, light double, humidity double")
+    first, second = room_night_features(df).orderBy("night_date").collect()
+    assert (first.night_date, first.n_steps, first.temp_mean, first.temp_max_rate_change) == (datetime.date(2025, 3, 1), 2, 22.5, 3.0)
+    assert (first.light_max, first.light_event_count, first.humidity_mean) == (15.0, 1, None)
+    assert (second.night_date, second.n_steps, second.temp_mean, second.light_mean) == (datetime.date(2025, 3, 2), 1, None, 4.0)
+    sessions = spark.createDataFrame([(i, float(i % 5 + 18), float(i % 3), 0.5 + i % 5 / 10) for i in range(60)],
+                                     "session_index long, temp_mean double, light_mean double, sleep_efficiency double")
+    scores = {r.night_date.day: r.predicted_efficiency for r in room_night_scores(room_night_features(df), sessions, trees=5).collect()}
+    assert 0.5 <= round(scores[1], 9) <= 0.9 and scores[2] is None
+
+
+def test_figures_per_group(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 4.0), ("b", 7.0)], "g string, v double")
+    a, b = profile.describe(df, ["v"], ["g"]).orderBy("g").collect()
+    assert (a["count"], a["p25"], a["p50"], a["p75"], a["max"]) == (3, 1.5, 2.0, 3.0, 4.0)
+    assert (b["count"], b["std"], b["p25"]) == (1, None, 7.0)
