@@ -153,13 +153,13 @@ def _compare_signatures(least: float):
     return run
 
 
-def exact_links(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs i < j of sets with 100 * intersection >= percent * union."""
+def exact_links(sets: list[np.ndarray], percent: int, leads: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs i < j of sets with i < ``leads`` and 100 * intersection >= percent * union."""
     size = np.array([len(s) for s in sets])
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     starts, held = np.cumsum(size) - size, np.zeros(codes.max() + 1, bool)
     left, right = [], []
-    for i in range(len(sets) - 1):
+    for i in range(min(leads, len(sets) - 1)):
         mine = codes[starts[i]:starts[i] + size[i]]
         held[mine] = True
         common = np.add.reduceat(held[codes[starts[i + 1]:]], starts[i + 1:] - starts[i + 1], dtype=np.int64)
@@ -171,16 +171,21 @@ def exact_links(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
 
 
 def _confirm(width: int, percent: int):
+    """Links of the rows that lead with all rows of their group; ``hub`` is the row with the most links there."""
+
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("candidate", "ascending"), ("id", "ascending")])
-        group, ids = table["candidate"].to_numpy(), table["id"].to_numpy()
+        table = table.sort_by([("candidate", "ascending"), ("lead", "descending"), ("id", "ascending")])
+        group, ids, lead = (table[c].to_numpy() for c in ("candidate", "id", "lead"))
         cuts = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1], [True])))
         out = []
         for a, b in zip(cuts, cuts[1:]):
             if b - a > 1:
                 sets = shingle_sets(table["text"].slice(a, b - a).to_pylist(), width)
-                out.append(_stars(ids[a:b], _lowest_labels(*exact_links(sets, percent), b - a)))
-        return pa.concat_tables(out) if out else _stars(ids[:0], group[:0])
+                left, right = exact_links(sets, percent, int(lead[a:b].sum()))
+                stars = _stars(ids[a:b], _lowest_labels(left, right, b - a))
+                hub = ids[a + np.bincount(np.append(left, right), minlength=b - a).argmax()]
+                out.append(stars.append_column("hub", pa.array(np.full(len(stars), hub), pa.int64())))
+        return pa.concat_tables(out) if out else _stars(ids[:0], group[:0]).append_column("hub", pa.array([], pa.int64()))
 
     return run
 
@@ -190,6 +195,46 @@ def _dealt(rows: DataFrame, key: str, total: int, each: int) -> DataFrame:
     return rows.withColumn("deal", F.pmod(F.xxhash64(key), F.lit(max(1, total // each))))
 
 
+def _links(groups: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """(a, b, hub): exact links inside groups of (candidate, id, lead)."""
+    full = _dealt(groups, "candidate", groups.count(), 3_000).join(texts, "id")
+    return stored(full.groupBy("deal").applyInArrow(_confirm(width, percent), "a long, b long, hub long"), "links")
+
+
+def _facing(leads: DataFrame, members: DataFrame, most: int) -> DataFrame:
+    """Groups in which each of ``leads`` meets every member of its candidate group, at most about ``most`` of both in one."""
+    sizes = [rows.groupBy("candidate").agg(F.ceil(F.count("*") / most).alias(name)) for rows, name in ((leads, "down"), (members, "across"))]
+    blocks = sizes[0].join(sizes[1], "candidate")
+
+    def dealt(rows: DataFrame, own: str, other: str, lead: bool) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        return rows.join(blocks, "candidate").select("candidate", "id", F.pmod(F.xxhash64("id"), F.col(own)).alias(own), every.alias(other), F.lit(lead).alias("lead"))
+
+    both = dealt(leads, "down", "across", True).unionByName(dealt(members, "across", "down", False))
+    return stored(both.select(F.xxhash64("candidate", "down", "across").alias("candidate"), "id", "lead"), "facing")
+
+
+def _crowd_components(links: DataFrame, crowds: DataFrame, texts: DataFrame, width: int, percent: int, most: int) -> DataFrame:
+    """(id, component) by all links, those that the parts of a crowd could not show included.
+
+    Texts with many links in their part, such as an original among its edited
+    copies, meet their whole crowd first. What is then still apart from the
+    largest component of its crowd meets the whole crowd too, so that no pair of
+    different components stays uncompared.
+    """
+    hubs = crowds.join(links.select(F.col("hub").alias("id")).distinct(), "id", "left_semi")
+    links = links.unionByName(_links(_facing(hubs, crowds, most), texts, width, percent))
+    found = connected_components(links.select("a", "b"))
+    within = crowds.join(found, "id", "left").select("candidate", "id", F.coalesce("component", "id").alias("component"))
+    sizes = within.groupBy("candidate", "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("candidate").agg(F.max_by("component", F.struct("size", "component")).alias("largest"))
+    apart = stored(within.join(largest, "candidate").where("component != largest").select("candidate", "id"), "apart")
+    if apart.isEmpty():
+        return found
+    rest = _links(_facing(apart, crowds, most), texts, width, percent)
+    return connected_components(links.unionByName(rest).select("a", "b"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col: str = "doc_id", text_col: str = "text",
                     trees: int = 12, leaf: int = 200, depth: int = 8, group_rows: int = 500) -> DataFrame:
     """One row per row of ``docs``: id, n_shingles, component_id, kept.
@@ -202,9 +247,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     and are kept. Other columns are not read.
 
     A pair at the threshold is missed with a chance of less than one in ten
-    thousand. More than ``leaf`` documents that stay together through ``depth``
-    branchings, or ``group_rows`` in a candidate group, are compared in random
-    parts that share some documents, so such crowds may rarely fall apart.
+    thousand. Candidate groups of more than ``group_rows`` are compared in random
+    parts first; then every text that is not yet in the largest component of its
+    group is compared with the whole group, which takes time in proportion to
+    the number of such texts times the size of the group.
     """
     rows = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
     sketches = stored(_sketches(rows, width), "sketches")
@@ -221,12 +267,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
         _split_large(crowded.where(F.col("size") > group_rows), "candidate", group_rows, F.lit(1)))
     parts = stored(parts, "candidates")
     texts = rows.join(sets.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    full = _dealt(parts, "candidate", parts.count(), 3_000).join(texts, "id")
-    links = stored(full.groupBy("deal").applyInArrow(_confirm(width, percent), "a long, b long"), "links")
-    if sizes.where(F.col("size") > group_rows).isEmpty():
+    links = _links(parts.withColumn("lead", F.lit(True)), texts, width, percent)
+    crowds = crowded.where(F.col("size") > group_rows).select("candidate", "id")
+    if crowds.isEmpty():
         found = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     else:
-        found = connected_components(links)
+        found = _crowd_components(links, stored(crowds, "crowds"), texts, width, percent, 4 * group_rows)
     named = sets.join(found, "id", "left").select(*known, F.coalesce("component", "id").alias("component_id"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
     return sketches.drop("tokens").join(named, known, "left").select(

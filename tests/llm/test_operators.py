@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -45,6 +46,32 @@ def test_near_duplicates(spark):
     assert near_dedup.near_duplicates(table(spark).limit(0)).count() == 0
 
 
+def test_near_duplicates_in_a_crowd_by_brute_force(spark):
+    # Invented edits: copies of one text, then copies of a copy, which link to that copy alone.
+    rng = np.random.default_rng(3)
+
+    def edited(text, i):
+        words = text.split()
+        for place in rng.choice(np.arange(5, 115), 2, replace=False):
+            words[place] = f"edit{i}at{place}"
+        return " ".join(words)
+
+    texts = [BASE] + [edited(BASE, i) for i in range(2000)]
+    texts += [edited(texts[7], i) for i in range(2000, 2040)]
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    often = {s: k for k, s in enumerate(s for s, n in Counter(s for one in sets for s in one).items() if n > 1)}
+    held = np.zeros((len(sets), len(often)), np.float32)
+    for i, one in enumerate(sets):
+        held[i, [often[s] for s in one if s in often]] = 1
+    common, size = held @ held.T, np.array([len(s) for s in sets])
+    linked = (100 * common >= 80 * (size[:, None] + size - common)) | np.eye(len(sets), dtype=bool)
+    want = np.arange(len(sets))
+    while ((low := np.where(linked, want, len(sets)).min(axis=1)) != want).any():
+        want = low
+    got = rows(near_dedup.near_duplicates(table(spark, texts), percent=80, width=5))
+    assert [got[i].component_id for i in range(len(texts))] == want.tolist()
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 50)], "a long, b long")
     got = {r.id: r.component for r in components.connected_components(edges).collect()}
