@@ -131,6 +131,21 @@ def test_fingerprints_and_edits(spark):
         assert got[i].edited_sha256 == hashlib.sha256((this[:len(this) - half] + after[:half]).encode()).hexdigest()
     assert got[0].fingerprint == got[1].fingerprint and got[0].near_next == 1
     assert got[2].near_edited > got[2].near_next
+    assert set(got[0].near_fingerprints) == {got[0].fingerprint, got[2].fingerprint} and got[0].n_near == 3
+
+
+def test_near_fingerprints_by_brute_force(spark):
+    rng = np.random.default_rng(5)
+    start = [int.from_bytes(rng.bytes(16)) for _ in range(20)]
+    known = start + [f ^ sum(1 << int(b) for b in rng.choice(128, n, replace=False)) for f in start for n in range(1, 22)]
+
+    def halves(prints):
+        return spark.createDataFrame([tuple(np.array([f >> 64, f & 2**64 - 1], np.uint64).view(np.int64).tolist()) for f in prints],
+                                     "high long, low long")
+
+    got = {(r.high % 2**64 << 64) + r.low % 2**64: {(f.high % 2**64 << 64) + f.low % 2**64 for f in r.near}
+           for r in fingerprints.near_fingerprints(halves(start), halves(known)).collect()}
+    assert got == {f: {k for k in known if (f ^ k).bit_count() <= 16} for f in start}
 
 
 def test_packing_respects_room_sources_and_copies(spark):
