@@ -1,9 +1,9 @@
-"""Toxicity from a weighted finite-state grammar over clauses.
+"""Toxicity from a weighted finite-state grammar over sentences.
 
-Words become symbols (insult, threat, target, negation, report, other), and one
-automaton, the composition of five small ones, reads the symbols of a clause. A
-path that ends in an insult or threat emits what kind of attack it read: plain,
-aimed at somebody, negated or reported. Each kind weighs what it is worth in
+Words and marks become symbols (attack, target, negation, report, mark, other),
+and a composition of small transducers reads the symbols of a whole sentence,
+before and after each insult or threat. It emits what kind of attack each is:
+plain, aimed at somebody, negated or reported. Each kind weighs what it is worth in
 labelled rows, and insult stems beyond a short starting list are learned from
 the same rows. A text with no attack gets the score of such texts.
 """
@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import ahocorasick
 import pyarrow as pa
@@ -34,12 +36,46 @@ NEGATIONS = frozenset("not no never isn't aren't wasn't don't nicht kein keine n
 REPORTS = frozenset("said says called wrote quoted claimed sagte nannte schrieb dit disait appelé dijo llamó escribió"
                     .split())
 
-# State after each symbol: what stands before an attack in its clause. Negation wins over report, report over target.
 STATES = ("plain", "aimed", "reported", "negated")
-STEP = {"target": 1, "report": 2, "negation": 3}
-CLAUSE = re.compile(r"[.!?;:,\n]")
-WORD = re.compile(r"[\w'’]+")
-SCOPE_CHARS = 200
+# A closing quotation mark after the full stop keeps the sentence open: "You idiot!" he said.
+SENTENCE_END = re.compile(r"\n|[.!?;]++(?![\"”“»])")
+WORD_REST = re.compile(r"\w*")
+TOKEN = re.compile(r"[\w'’]+|[,:\"“”„«»]")
+
+
+@dataclass(frozen=True)
+class Transducer:
+    """Reads symbols in one direction and writes ``kind`` for each attack that it meets in state 1.
+
+    ``steps`` has the next state by state and symbol; where it has none, the state stays.
+    """
+
+    kind: str
+    steps: dict[tuple[int, str], int]
+    backward: bool = False
+
+    def __call__(self, symbols: list[str]) -> list[str]:
+        out, state = list(symbols), 0
+        for i in reversed(range(len(out))) if self.backward else range(len(out)):
+            if state == 1 and symbols[i] == "attack":
+                out[i] = self.kind
+            state = self.steps.get((state, symbols[i]), state)
+        return out
+
+
+# In this order, so negation wins over report and report over target. A negation after the attack counts as the last
+# word of its part of the sentence only ("an idiot he is not"), a report after it only beyond a mark ("idiot", he said).
+TRANSDUCERS = (
+    Transducer("negated", {(0, "negation"): 1, (1, "mark"): 0}),
+    Transducer("negated", {(0, "negation"): 1, (1, "mark"): 0, (2, "mark"): 0}
+               | {(0, s): 2 for s in ("attack", "target", "report", "other", *STATES)}, backward=True),
+    Transducer("reported", {(0, "report"): 1}),
+    Transducer("reported", {(0, "report"): 2, (2, "mark"): 1}, backward=True),
+    Transducer("aimed", {(0, "target"): 1, (1, "mark"): 0}),
+    Transducer("aimed", {(0, "target"): 1, (1, "mark"): 0}, backward=True),
+)
+SYMBOLS = (dict.fromkeys(TARGETS, "target") | dict.fromkeys(REPORTS, "report") | dict.fromkeys(NEGATIONS, "negation")
+           | dict.fromkeys(",:\"“”„«»", "mark"))
 
 
 @dataclass(frozen=True)
@@ -60,16 +96,15 @@ class Grammar:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
 
 
-def clause_state(before: str) -> int:
-    """State that the symbols of a clause lead to, up to the attack that follows ``before``."""
-    state = 0
-    for word in WORD.findall(before):
-        state = max(state, 1 if word in TARGETS else 2 if word in REPORTS else 3 if word in NEGATIONS else 0)
-    return state
+def read_sentence(symbols: list[str]) -> list[str]:
+    """The kinds of the attacks among the symbols of a sentence, in order: what the transducers make of them."""
+    for rewrite in TRANSDUCERS:
+        symbols = rewrite(symbols)
+    return ["plain" if s == "attack" else s for s in symbols if s == "attack" or s in STATES]
 
 
 class Reader:
-    """Finds the attacks of a text: one pass for the stems, then the automaton on the clauses that hold one."""
+    """Finds the attacks of a text: one pass for the stems, then the transducers on the sentences that hold one."""
 
     def __init__(self, stems: dict[str, str]):
         self.search = ahocorasick.Automaton()
@@ -84,17 +119,32 @@ class Reader:
         found: dict[str, int] = {}
         if not text or not self.any:
             return found
-        text, last = text.lower(), -1
+        text, last, hits = text.lower(), -1, []
         for end, (length, kind) in self.search.iter(text):
             start = end - length + 1
             if start <= last or start and (text[start - 1].isalnum() or text[start - 1] == "_"):
                 continue
             last = end
-            before = CLAUSE.split(text[max(0, start - SCOPE_CHARS):start])[-1]
-            name = f"{kind} {STATES[clause_state(before)]}"
-            found[name] = found.get(name, 0) + 1
+            hits.append((start, end, kind))
+        if not hits:
+            return found
+        ends = [m.end() for m in SENTENCE_END.finditer(text)] + [len(text)]
+        for n, group in groupby(hits, lambda hit: bisect_right(ends, hit[0])):
+            held = list(group)
+            symbols, at = [], ends[n - 1] if n else 0
+            for start, end, _ in held:
+                symbols += [*self._symbols(text, at, start), "attack"]
+                at = WORD_REST.match(text, end + 1).end()
+            symbols += self._symbols(text, at, ends[n])
+            for (_, _, kind), state in zip(held, read_sentence(symbols), strict=True):
+                name = f"{kind} {state}"
+                found[name] = found.get(name, 0) + 1
         return found
 
+    @staticmethod
+    def _symbols(text: str, start: int, end: int) -> list[str]:
+        return [SYMBOLS.get(word.strip("'’"), "other") for word in TOKEN.findall(text, start, end)]
+
 
 def _stem_counts(rows: DataFrame) -> DataFrame:
     """(stem, toxic, clean): labelled texts that hold a word with this beginning of 4 to 12 letters."""
@@ -134,7 +184,7 @@ def learn_grammar(rows: DataFrame, max_rows: int = 20_000) -> Grammar:
 
     At most about ``max_rows`` rows are used, picked by a hash of their text;
     rows without label don't count. Without labelled rows of both kinds the
-    starting vocabulary keeps even weights.
+    starting vocabulary keeps even weights, and none for reported and negated attacks.
     """
     stems = dict.fromkeys(INSULTS, "insult") | dict.fromkeys(THREATS, "threat")
     rows = rows.select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label")).where(
@@ -144,7 +194,7 @@ def learn_grammar(rows: DataFrame, max_rows: int = 20_000) -> Grammar:
         rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * max_rows / total))
     size = rows.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
     if not size.toxic or size.toxic == size.n:
-        return Grammar(stems, dict.fromkeys((f"{k} {s}" for k in ("insult", "threat") for s in STATES), 3.0), -1.0, -2.0)
+        return Grammar(stems, dict.fromkeys((f"{k} {s}" for k in ("insult", "threat") for s in ("plain", "aimed")), 3.0), -1.0, -2.0)
     stems |= dict.fromkeys(learn_stems(rows, size.toxic / size.n), "insult")
     seen = {(r.kind, r.label): r.n for r in _attack_counts(rows, stems).collect()}
     toxic, clean = size.toxic, size.n - size.toxic

@@ -183,6 +183,22 @@ def test_toxicity_learns_stems_and_context(spark):
     assert toxicity.Reader({"idiot": "insult"}).attacks("Not an idiot. you idiot") == {"insult negated": 1, "insult aimed": 1}
 
 
+@pytest.mark.parametrize(("text", "kinds"), [
+    ('he said, "you idiot"', {"insult reported": 1}),
+    ('"you idiot", he said', {"insult reported": 1}),
+    ('"You idiot!" he said. You moron', {"insult reported": 1, "insult aimed": 1}),
+    ("an idiot he is not", {"insult negated": 1}),
+    ("what an idiot you are", {"insult aimed": 1}),
+    ("you idiot don't touch that", {"insult aimed": 1}),
+    ("you " + "very " * 60 + "stupid moron", {"insult aimed": 2}),
+    ("I will kill you", {"threat plain": 1}),
+])
+def test_attacks_are_read_in_their_whole_sentence(text, kinds):
+    # Invented sentences.
+    stems = {"idiot": "insult", "moron": "insult", "stupid": "insult", "kill you": "threat"}
+    assert toxicity.Reader(stems).attacks(text) == kinds
+
+
 def test_quality_separates_noise(spark):
     rng = np.random.default_rng(1)
     good = [" ".join(f"{a} {a}er" for a in rng.choice(WORDS[:30], 40)) for _ in range(300)]
