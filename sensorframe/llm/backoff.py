@@ -73,7 +73,7 @@ def score_words(keys: list[np.ndarray], counts: list[np.ndarray], total: np.ndar
     return score
 
 
-def backoff_scores(docs: DataFrame, order: int = 2, alpha: float = 0.4, id_col: str = "doc_id", text_col: str = "text",
+def backoff_scores(docs: DataFrame, order: int = 3, alpha: float = 0.4, id_col: str = "doc_id", text_col: str = "text",
                    block_chars: int = BLOCK_CHARS) -> DataFrame:
     """One row per row of ``docs``: id, n_words, score, mean_score.
 

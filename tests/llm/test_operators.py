@@ -87,6 +87,11 @@ def test_backoff_scores_with_many_blocks(spark):
     assert one[4].n_words == 0 and one[4].mean_score is None
 
 
+def test_backoff_scores_look_two_words_back(spark):
+    got = rows(backoff.backoff_scores(table(spark, ["p q r", "x q s", "p q s", "p q r"])))
+    assert math.isclose(got[2].score, math.log(2 / 9) + math.log(0.4 / 3))
+
+
 def test_token_counts_equal_the_library(spark):
     from tokenizers import Tokenizer
 
