@@ -48,8 +48,11 @@ def _numbered(turns: DataFrame) -> DataFrame:
     sizes = turns.groupBy("conv", "bucket").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("conv").orderBy(F.col("bucket")).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("conv", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
-    return (turns.withColumn("place", F.row_number().over(inside) - 1)
-            .join(starts, ["conv", "bucket"]).withColumn("place", F.col("place") + F.col("start")))
+    placed = turns.withColumn("place", F.row_number().over(inside) - 1)
+    starts = starts.withColumnsRenamed({"conv": "of_conv", "bucket": "of_bucket"})
+    same = F.col("conv").eqNullSafe(F.col("of_conv")) & (F.col("bucket") == F.col("of_bucket"))
+    return (placed.join(starts, same).drop("of_conv", "of_bucket")
+            .withColumn("place", F.col("place") + F.col("start")))
 
 
 def perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", speaker_col: str = "role",
@@ -61,7 +64,7 @@ def perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     another without gap, so a conversation of any length never stands in one
     row or task. Turns are ordered by turn number, then speaker and words;
     turns without number come last. Exactly repeated turns count once. A
-    missing speaker is called ``unknown``, a missing text is empty, and a
+    missing speaker is called ``unknown``, turns without conversation are one conversation, a missing text is empty, and a
     conversation of system turns alone has no speaker and no rows. Other
     columns are not read.
     """

@@ -178,6 +178,12 @@ def test_every_speaker_gets_a_view(spark):
     assert "<|turn|>user bob\n" in ann.text and ann.n_turns == 3
 
 
+def test_turns_without_conversation_stay(spark):
+    # Invented chat turns.
+    turns = spark.createDataFrame([(None, 0, "ann", "hi"), (1, 0, "bob", "yes")], "conv_id long, turn int, role string, text string")
+    assert {(r.conv_id, r.speaker) for r in chat.perspectives(turns).collect()} == {(None, "ann"), (1, "bob")}
+
+
 def test_toxicity_learns_stems_and_context(spark):
     # Invented insults: words that begin with "grumbel" mark the toxic rows.
     data = [(f"{WORDS[i]} grumbel{chr(97 + i % 9)} {WORDS[i + 1]}", 1) for i in range(40)]
