@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorframe import presets
 from sensorframe.functions.columns import safe_corr, stable_seed, uuid_text
-from sensorframe.operators import filters, logs, models, series, spectra
+from sensorframe.operators import filters, logs, long_spectra, models, series, spectra
 from sensorframe.plans import models as model_jobs
 from sensorframe.plans import survey as survey_jobs
 from sensorframe.plans.room import room_readings_job
@@ -119,7 +119,7 @@ def calibration_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     f = waves.agg(F.median("freq_per_minute"), F.count("freq_per_minute")).first()
     rows.append(("strongest temperature frequency per minute", f[0], "room_log", f[1]))
     heating = _day_series(thermostat_series(read_table(spark, data_dir, "thermostat_log")), "device_id")
-    p = spectra.dominant_period(heating, "_series", THERMOSTAT_ORDER, "indoor_temp").where("k is not null").agg(
+    p = long_spectra.dominant_period(heating, "_series", THERMOSTAT_ORDER, "indoor_temp").where("k is not null").agg(
         F.median("period_samples"), F.count("k")).first()
     rows.append(("heating period in minutes", p[0], "thermostat_log", p[1]))
     nights = survey_jobs.survey_table(spark, data_dir)
