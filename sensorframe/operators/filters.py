@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorframe import presets
 from sensorframe.operators.joins import lookup
+from sensorframe.operators.ranks import percentiles_of_counts, value_counts
 
 
 def is_night(ts: str | Column = "ts", start: int = presets.NIGHT_START_HOUR,
@@ -35,18 +36,15 @@ def group_percentiles(df: DataFrame, group: str | Sequence[str], value: str, pro
                       names: Sequence[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Percentiles of ``value`` per group, by linear interpolation at p × (n − 1).
 
-    The exact form pre-aggregates a value-to-count map per group on each
-    task, so its memory follows the number of distinct values, not rows;
-    quantised sensor readings keep that small. ``approx`` uses a mergeable
-    sketch instead, for continuous high-cardinality columns.
+    The exact form ranks the distinct values in ranges, so a hot group with
+    ever new values is spread over tasks. ``approx`` uses a mergeable sketch
+    instead, in one pass.
     """
     groups = [group] if isinstance(group, str) else list(group)
-    v = F.col(value)
-    if approx:
-        q = F.percentile_approx(v, list(probs), accuracy)
-    else:
-        q = F.percentile(v, F.array(*[F.lit(float(p)) for p in probs]))
-    agg = df.filter(v.isNotNull()).groupBy(*groups).agg(q.alias("_q"))
+    if not approx:
+        return percentiles_of_counts(value_counts(df, groups, value), groups, probs, names)
+    q = F.percentile_approx(F.col(value), list(probs), accuracy)
+    agg = df.filter(F.col(value).isNotNull()).groupBy(*groups).agg(q.alias("_q"))
     return agg.select(*groups, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 

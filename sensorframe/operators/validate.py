@@ -6,83 +6,70 @@ Checks return rows; a check whose inputs are too few is reported with NULL
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import safe_corr
 from sensorframe.functions.stats import correlation_p_value, kolmogorov_p_value
-from sensorframe.session import checkpoint_root
+from sensorframe.operators.joins import lookup
+from sensorframe.operators.ranks import with_running_sums
+from sensorframe.sources.export import written
 
 CHECK_SCHEMA = "tier int, name string, actual double, threshold double, n bigint, passed boolean"
 
 
-def ks_statistic(synthetic: DataFrame, real: DataFrame, value: str = "v", buckets: int = 64) -> DataFrame:
-    """One row: n_synthetic, n_real and D = max |F_syn − F_real| over all values.
+def sample_counts(samples: DataFrame) -> DataFrame:
+    """(name, v, n_synthetic, n_real): how often each value occurs on both sides of each comparison.
+
+    ``samples`` has columns name, v and is_real; missing values are left out. Every
+    test below reads these counts, so the samples themselves are read once.
+    """
+    present = samples.where(F.col("v").isNotNull() & ~F.isnan("v"))
+    return written(present.groupBy("name", "v").agg(F.count_if(~F.col("is_real")).alias("n_synthetic"),
+                                                    F.count_if("is_real").alias("n_real")), "sample_counts")
+
+
+def paired(name: str, synthetic: DataFrame, real: DataFrame, value: str = "v") -> DataFrame:
+    """Both samples of one comparison as rows (name, v, is_real)."""
+    sides = [df.select(F.lit(name).alias("name"), F.col(value).cast("double").alias("v"), F.lit(is_real).alias("is_real"))
+             for df, is_real in ((synthetic, False), (real, True))]
+    return sides[0].unionByName(sides[1])
+
+
+def ks_two_sample(counts: DataFrame, names: Sequence[str], alpha: float = 0.05) -> DataFrame:
+    """name, sizes, D, p-value and passed (p > alpha) of each comparison; a skipped row where a side is empty.
+
+    D is the largest distance of the two distribution functions, at any value.
+    """
+    n1, n2 = F.col("n_synthetic"), F.col("n_real")
+    sums = with_running_sums(counts, ["name"], ["n_synthetic", "n_real"])
+    gap = F.abs((F.col("before_n_synthetic") + n1) / F.col("all_n_synthetic") - (F.col("before_n_real") + n2) / F.col("all_n_real"))
+    stat = (sums.where("all_n_synthetic > 0 AND all_n_real > 0").groupBy("name")
+            .agg(F.max("all_n_synthetic").alias("n_synthetic"), F.max("all_n_real").alias("n_real"), F.max(gap).alias("d")))
+    p = kolmogorov_p_value(F.col("d"), n1.cast("double"), n2.cast("double"))
+    tests = counts.sparkSession.createDataFrame([(n,) for n in names], "name string").join(stat, "name", "left")
+    return tests.select(F.when(F.col("d").isNull(), "skipped").otherwise(F.col("name")).alias("name"), "n_synthetic", "n_real", "d",
+                        p.alias("p_value"), (p > alpha).alias("passed"))
+
+
+def compare_moments(counts: DataFrame) -> DataFrame:
+    """name, source, mean, population std, skewness m3/m2^1.5 and excess kurtosis m4/m2² − 3 of both sides.
 
-    Both samples are reduced to counts per distinct value, so ties are
-    handled by value. Running sums need a global order; rather than one
-    window over every value, values are cut into ``buckets`` ranges at
-    approximate quantiles, running sums are taken inside each range, and each
-    range adds the totals of the ranges before it from a table of
-    ``buckets`` rows, small by construction and broadcast.
+    There is no bias correction, and constant samples have no skewness or kurtosis.
     """
-    tagged = (synthetic.select(F.col(value).cast("double").alias("v"), F.lit(1).alias("s"))
-              .unionByName(real.select(F.col(value).cast("double").alias("v"), F.lit(0).alias("s")))
-              .filter(F.col("v").isNotNull() & ~F.isnan("v")))
-    # Both later passes (bucket edges, running sums) read only the per-value
-    # counts; a reliable checkpoint in the shared folder keeps them from
-    # re-reading the samples and survives the loss of an executor.
-    checkpoint_root(synthetic.sparkSession)
-    counts = (tagged.groupBy("v").agg(F.count_if(F.col("s") == 1).alias("c1"), F.count_if(F.col("s") == 0).alias("c2"))
-              .checkpoint())
-    probs = [i / buckets for i in range(1, buckets)]
-    head = counts.agg(F.percentile_approx("v", probs, 10000).alias("b"), F.sum("c1").alias("n1"),
-                      F.sum("c2").alias("n2")).first()
-    n1, n2 = int(head["n1"] or 0), int(head["n2"] or 0)
-    spark = synthetic.sparkSession
-    if n1 == 0 or n2 == 0:
-        return spark.createDataFrame([(n1, n2, None)], "n_synthetic bigint, n_real bigint, d double")
-    edges = F.array(*[F.lit(float(b)) for b in sorted(set(head["b"]))])
-    counted = counts.withColumn("bucket", F.size(F.filter(edges, lambda x: x < F.col("v"))))
-    totals = counted.groupBy("bucket").agg(F.sum("c1").alias("t1"), F.sum("c2").alias("t2"))
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("bucket", F.coalesce(F.sum("t1").over(before), F.lit(0)).alias("o1"),
-                            F.coalesce(F.sum("t2").over(before), F.lit(0)).alias("o2"))
-    inner = Window.partitionBy("bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = (counted.join(F.broadcast(offsets), "bucket")
-           .withColumns({"cum1": F.sum("c1").over(inner) + F.col("o1"), "cum2": F.sum("c2").over(inner) + F.col("o2")}))
-    gap = F.abs(F.col("cum1") / F.lit(float(n1)) - F.col("cum2") / F.lit(float(n2)))
-    return cum.agg(F.max(gap).alias("d")).select(F.lit(n1).cast("bigint").alias("n_synthetic"),
-                                                 F.lit(n2).cast("bigint").alias("n_real"), "d")
-
-
-def ks_two_sample(name: str, synthetic: DataFrame, real: DataFrame, value: str = "v",
-                  alpha: float = 0.05) -> DataFrame:
-    """name, sizes, D, p-value and passed (p > alpha); a skipped row when a side is empty."""
-    stat = ks_statistic(synthetic, real, value)
-    empty = (F.coalesce(F.col("n_synthetic"), F.lit(0)) == 0) | (F.coalesce(F.col("n_real"), F.lit(0)) == 0)
-    p = kolmogorov_p_value(F.col("d"), F.col("n_synthetic").cast("double"), F.col("n_real").cast("double"))
-    return stat.select(
-        F.when(empty, F.lit("skipped")).otherwise(F.lit(name)).alias("name"),
-        F.when(~empty, F.col("n_synthetic")).alias("n_synthetic"), F.when(~empty, F.col("n_real")).alias("n_real"),
-        F.when(~empty, F.col("d")).alias("d"), F.when(~empty, p).alias("p_value"),
-        F.when(~empty, p > alpha).alias("passed"))
-
-
-def moments(df: DataFrame, value: str = "v") -> list[Column]:
-    """Mean, population std, skewness m3/m2^1.5 and excess kurtosis m4/m2² − 3 (no bias correction)."""
-    v = F.col(value).cast("double")
-    spread = F.var_pop(v) > 0
-    return [F.avg(v).alias("mean"), F.stddev_pop(v).alias("std"),
-            F.when(spread, F.skewness(v)).alias("skewness"), F.when(spread, F.kurtosis(v)).alias("kurtosis")]
-
-
-def compare_moments(name: str, synthetic: DataFrame, real: DataFrame, value: str = "v") -> DataFrame:
-    tagged = (synthetic.select(F.col(value).alias("v"), F.lit("synthetic").alias("source"))
-              .unionByName(real.select(F.col(value).alias("v"), F.lit("real").alias("source")))
-              .filter(F.col("v").isNotNull()))
-    return tagged.groupBy("source").agg(*moments(tagged, "v")).select(
-        F.lit(name).alias("name"), "source", "mean", "std", "skewness", "kurtosis")
+    sides = counts.unpivot(["name", "v"], ["n_synthetic", "n_real"], "source", "n").where("n > 0").withColumn("source", F.substring("source", 3, 9))
+    of = ["name", "source"]
+    means = sides.groupBy(*of).agg((F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("mean"), (F.min("v") == F.max("v")).alias("flat"))
+    away = F.col("v") - F.col("mean")
+    m = sides.join(lookup(means), of).groupBy(*of).agg(
+        F.max("mean").alias("mean"), F.max("flat").alias("flat"),
+        *[(F.sum(F.pow(away, F.lit(k)) * F.col("n")) / F.sum("n")).alias(f"m{k}") for k in (2, 3, 4)])
+    spread = ~F.col("flat")
+    return m.select(*of, "mean", F.when(spread, F.sqrt("m2")).otherwise(0.0).alias("std"),
+                    F.when(spread, F.col("m3") / F.pow("m2", F.lit(1.5))).alias("skewness"),
+                    F.when(spread, F.col("m4") / F.pow("m2", F.lit(2)) - 3).alias("kurtosis"))
 
 
 def conditional_mean_checks(sessions: DataFrame, min_rows: int = 10) -> DataFrame:

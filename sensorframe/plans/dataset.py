@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from sensorframe import presets
 from sensorframe.functions.columns import safe_corr, stable_seed, uuid_text
-from sensorframe.operators import filters, logs, long_spectra, models, series, spectra
+from sensorframe.operators import logs, long_spectra, models, series, spectra
+from sensorframe.operators.ranks import percentiles_of_counts, value_counts
 from sensorframe.plans import models as model_jobs
 from sensorframe.plans import survey as survey_jobs
-from sensorframe.plans.room import room_readings_job
+from sensorframe.plans.room import night_hours_filter_job
 from sensorframe.plans.sessions import exposure_indices
 from sensorframe.plans.signals import THERMOSTAT_ORDER, thermostat_series
 from sensorframe.session import work_path
@@ -88,7 +89,8 @@ def _day_series(df: DataFrame, key: str, ts: str = "ts") -> DataFrame:
 
 def _log_figures(night: DataFrame) -> list[tuple]:
     """Levels, light events and persistence of night readings as (measure, value, source, n_samples)."""
-    low, high = night.agg(F.percentile("temperature", F.array(F.lit(0.05), F.lit(0.95)))).first()[0] or (None, None)
+    counts = value_counts(night.withColumn("all", F.lit(1)), ["all"], "temperature")
+    _, low, high = percentiles_of_counts(counts, ["all"], [0.05, 0.95], ["low", "high"]).first() or (1, None, None)
     t = F.when(F.col("temperature").between(F.lit(low), F.lit(high)), F.col("temperature"))
     dim = F.when(F.col("light") < 100, F.col("light"))
     level = night.agg(F.count(t).alias("nt"), F.avg(t), F.stddev_samp(t), F.min(t), F.max(t),
@@ -113,7 +115,7 @@ def calibration_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     A figure that its source cannot support has no value. Periods are medians
     over the days of each sensor or thermostat.
     """
-    night = written(filters.night_hours(room_readings_job(spark, data_dir)), "calibration_night")
+    night = written(night_hours_filter_job(spark, data_dir), "calibration_night")
     rows = _log_figures(night)
     waves = spectra.dominant_frequency(_day_series(night, "sensor_id"), "temperature", "_series", "ts", dt=1.0)
     f = waves.agg(F.median("freq_per_minute"), F.count("freq_per_minute")).first()

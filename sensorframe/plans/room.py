@@ -14,6 +14,7 @@ from sensorframe.functions.columns import nan_to_null
 from sensorframe.operators import filters, logs, series
 from sensorframe.session import work_path
 from sensorframe.sources import room_log
+from sensorframe.sources.export import written
 from sensorframe.sources.tables import read_table
 
 # DuckDB prelude: the parsed, de-duplicated room readings.
@@ -153,6 +154,11 @@ def room_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return room_log.room_readings(_raw(spark, data_dir))
 
 
+def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed room readings, written once for jobs that read them several times."""
+    return written(room_readings_job(spark, data_dir), "room_readings")
+
+
 def sensor_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw room log, write readings and quarantine, and return the written readings."""
     return room_log.ingest_room_log(spark, _raw(spark, data_dir), work_path(spark, "room_log_ingest"))
@@ -160,12 +166,12 @@ def sensor_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def night_hours_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Night-time readings per room, or all of a room's readings when it has 50 night rows or fewer."""
-    return filters.night_hours(room_readings_job(spark, data_dir))
+    return filters.night_hours(stored_readings(spark, data_dir))
 
 
 def quantile_trim_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings within their room's 5th to 95th temperature percentile."""
-    return filters.quantile_trim(room_readings_job(spark, data_dir))
+    return filters.quantile_trim(stored_readings(spark, data_dir))
 
 
 def plausible_range_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,12 +218,12 @@ def light_event_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_autocorr_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag-one autocorrelation of each sensor's temperature."""
-    return logs.lag_autocorr(room_readings_job(spark, data_dir))
+    return logs.lag_autocorr(stored_readings(spark, data_dir))
 
 
 def acf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Autocorrelation function to lag 200 over each sensor's first 3,000 temperatures."""
-    return logs.acf(room_readings_job(spark, data_dir))
+    return logs.acf(stored_readings(spark, data_dir))
 
 
 def null_profile(df: DataFrame) -> DataFrame:

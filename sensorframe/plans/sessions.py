@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe import presets
 from sensorframe.operators import profile, regression, validate
-from sensorframe.operators.filters import group_percentiles
+from sensorframe.operators.joins import lookup
+from sensorframe.operators.ranks import percentiles_of_counts
 from sensorframe.operators.series import clean_series
 from sensorframe.plans import survey as survey_jobs
 from sensorframe.plans.room import room_readings_job
@@ -318,41 +321,34 @@ def series_json_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
 KS_PAIRS = ("ks_temperature", "ks_light", "ks_efficiency")
 
 
-def ks_samples(spark: SparkSession, data_dir: str) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Synthetic and real samples for each tested pair, both as a column ``v``."""
-    sessions = sessions_table(spark, data_dir)
-    readings = room_readings_job(spark, data_dir)
-    t = readings.filter(F.col("temperature").isNotNull())
-    bounds = group_percentiles(t.withColumn("_all", F.lit(1)), "_all", "temperature", [0.01, 0.99], ["lo", "hi"]).first()
-    real_temp = t.filter(F.col("temperature").between(bounds["lo"], bounds["hi"])) if bounds else t.limit(0)
-    real_light = readings.filter((F.col("light") >= 0) & (F.col("light") < 100))
-    survey = survey_jobs.survey_table(spark, data_dir)
-    return {
-        "ks_temperature": (sessions.select(F.col("temp_mean").alias("v")), real_temp.select(F.col("temperature").alias("v"))),
-        "ks_light": (sessions.select(F.col("light_mean").alias("v")), real_light.select(F.col("light").alias("v"))),
-        "ks_efficiency": (sessions.select(F.col("sleep_efficiency").alias("v")),
-                          survey.select(F.col("sleep_efficiency").alias("v"))),
-    }
+def tested_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each value occurs in the sessions and in the real data they are tested against.
+
+    Real temperatures count between their own 1st and 99th percentile, real light below 100 lux.
+    """
+    sessions, survey = sessions_table(spark, data_dir), survey_jobs.survey_table(spark, data_dir)
+    light = F.when((F.col("light") >= 0) & (F.col("light") < 100), F.col("light"))
+    sides = [(sessions, False, ("temp_mean", "light_mean", "sleep_efficiency")),
+             (room_readings_job(spark, data_dir).withColumn("light", light), True, ("temperature", "light")),
+             (survey, True, (None, None, "sleep_efficiency"))]
+    rows = [df.select(F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.col(c).cast("double").alias("v"))
+                                          for name, c in zip(KS_PAIRS, columns) if c])).alias("s"), F.lit(is_real).alias("is_real"))
+            for df, is_real, columns in sides]
+    counts = validate.sample_counts(reduce(DataFrame.unionByName, rows).select("s.*", "is_real"))
+    real = counts.where((F.col("name") == KS_PAIRS[0]) & (F.col("n_real") > 0)).select("name", "v", F.col("n_real").alias("n"))
+    bounds = lookup(percentiles_of_counts(real, ["name"], [0.01, 0.99], ["low", "high"]))
+    outside = F.coalesce(~F.col("v").between(F.col("low"), F.col("high")), F.lit(False))
+    return counts.join(bounds, "name", "left").select("name", "v", "n_synthetic", F.when(outside, 0).otherwise(F.col("n_real")).alias("n_real"))
 
 
 def ks_two_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-sample KS tests of session features against real sensor and survey values."""
-    samples = ks_samples(spark, data_dir)
-    out = [validate.ks_two_sample(name, *samples[name]) for name in KS_PAIRS]
-    result = out[0]
-    for df in out[1:]:
-        result = result.unionByName(df)
-    return result
+    return validate.ks_two_sample(tested_samples(spark, data_dir), KS_PAIRS)
 
 
 def compare_moments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread, skewness and kurtosis of each tested feature, synthetic and real."""
-    samples = ks_samples(spark, data_dir)
-    out = [validate.compare_moments(name, *samples[name]) for name in KS_PAIRS]
-    result = out[0]
-    for df in out[1:]:
-        result = result.unionByName(df)
-    return result
+    return validate.compare_moments(tested_samples(spark, data_dir))
 
 
 CANDIDATE_PREDICTORS = ("temp_mean", "temp_optimal_fraction", "light_event_count", "light_disruption_score")
@@ -397,14 +393,11 @@ def utility_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check in one table (tier, name, actual, threshold, n, passed) plus the overall score."""
     sessions = sessions_table(spark, data_dir)
-    samples = ks_samples(spark, data_dir)
-    ks = None
-    for name in KS_PAIRS:
-        part = validate.ks_two_sample(name, *samples[name]).select(
-            F.lit(1).alias("tier"), F.lit(name).alias("name"), F.col("p_value").alias("actual"),
-            F.lit(0.05).alias("threshold"),
-            (F.coalesce(F.col("n_synthetic"), F.lit(0)) + F.coalesce(F.col("n_real"), F.lit(0))).alias("n"), "passed")
-        ks = part if ks is None else ks.unionByName(part)
+    names = spark.createDataFrame([(n,) for n in KS_PAIRS], "test string")
+    tests = validate.ks_two_sample(tested_samples(spark, data_dir), KS_PAIRS)
+    ks = names.join(tests, F.col("test") == F.col("name"), "left").select(
+        F.lit(1).alias("tier"), F.col("test").alias("name"), F.col("p_value").alias("actual"), F.lit(0.05).alias("threshold"),
+        F.coalesce(F.col("n_synthetic") + F.col("n_real"), F.lit(0)).alias("n"), "passed")
     gate = utility_gate(sessions, survey_jobs.survey_table(spark, data_dir)).select(
         F.lit(2).alias("tier"), F.lit("utility_gate").alias("name"), F.col("candidate_rmse").alias("actual"),
         F.col("limit").alias("threshold"), F.col("n_real").alias("n"), "passed")

@@ -84,13 +84,13 @@ def test_ks_against_brute_force(spark):
     b = np.round(rng.normal(0.3, 1.2, 500), 2)
     da = spark.createDataFrame([(float(x),) for x in a], "v double")
     db = spark.createDataFrame([(float(x),) for x in b], "v double")
-    row = validate.ks_two_sample("t", da, db).collect()[0]
+    row = validate.ks_two_sample(validate.sample_counts(validate.paired("t", da, db)), ["t"]).collect()[0]
     grid = np.union1d(a, b)
     fa = np.searchsorted(np.sort(a), grid, side="right") / len(a)
     fb = np.searchsorted(np.sort(b), grid, side="right") / len(b)
     assert row.d == pytest.approx(np.max(np.abs(fa - fb)))
     assert 0 <= row.p_value <= 1 and row.passed == (row.p_value > 0.05)
-    empty = validate.ks_two_sample("t", da.limit(0), db).collect()[0]
+    empty = validate.ks_two_sample(validate.sample_counts(validate.paired("t", da.limit(0), db)), ["t"]).collect()[0]
     assert empty.name == "skipped" and empty.p_value is None
 
 
