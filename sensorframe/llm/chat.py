@@ -22,18 +22,23 @@ NOBODY = "unknown"
 BUCKET_TURNS = 1000
 
 
+def _inert(words: str) -> str:
+    """``words`` with a backslash in every marker, so that they cannot open or close a turn."""
+    return words.replace("<|", "<\\|")
+
+
 def render(turns: list[tuple[str, str]], speaker: str) -> tuple[str, list[tuple[int, int]]]:
     """(text, spans): the (name, words) turns as seen by ``speaker``, and what to learn.
 
     Spans are character ranges that cover the speaker's own words with the end
-    marker. Markers inside words lose their first character's force through a
-    backslash, so that no turn can open another.
+    marker. Markers inside words and names are made inert, and names take one
+    line, so that no turn can open another.
     """
     parts, spans, at = [], [], 0
     for name, words in turns:
-        head = "assistant" if name == speaker else SYSTEM if name == SYSTEM else f"user {name}"
+        head = "assistant" if name == speaker else SYSTEM if name == SYSTEM else f"user {_inert(' '.join(name.splitlines()))}"
         head = f"{OPEN}{head}\n"
-        body = words.replace("<|", "<\\|") + CLOSE
+        body = _inert(words) + CLOSE
         if name == speaker:
             spans.append((at + len(head), at + len(head) + len(body)))
         parts += [head, body, "\n"]
