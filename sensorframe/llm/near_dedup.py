@@ -18,14 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorframe.llm.components import connected_components
-from sensorframe.llm.storage import stored
+from sensorframe.llm.storage import SENT_IDS, of_ids, stored
 from sensorframe.llm.words import chain, mix, text_slices, word_hashes
+from sensorframe.operators.joins import broadcast_if_small
 from sensorframe.sources.tables import read_table
 
 TOKENS = 64
 DOUBT = 0.18  # four standard deviations of a similarity estimated from 64 tokens
 PIVOTS = 24
 ALIKE = 0.7  # share of a node that stays together when its members are near-duplicates
+FORKED = 35  # percent of nodes that branch by two tokens
 _FACTORS = np.random.default_rng(7).integers(1, 2**62, TOKENS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -74,9 +76,9 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "id long, n long, set0 long, set1 long, tokens binary")
 
 
-def _token(tree: Column, level: int) -> Column:
-    """The signature token by which a tree branches at a level."""
-    place = F.pmod(F.xxhash64(tree, F.lit(level)), F.lit(TOKENS))
+def _token(tree: Column, level: int, fork: Column) -> Column:
+    """The signature token by which a tree branches at a level; ``fork`` tells the two of a forked node apart."""
+    place = F.pmod(F.xxhash64(tree, F.lit(level), fork), F.lit(TOKENS))
     return F.substring(F.col("tokens"), (place * 4 + 1).cast("int"), F.lit(4))
 
 
@@ -95,11 +97,13 @@ def _split_large(rows: DataFrame, key: str, most: int, salt: Column) -> DataFram
 def _small_nodes(sets: DataFrame, trees: int, leaf: int, depth: int) -> DataFrame:
     """(node, id): documents that share a node of at most about ``leaf`` of them in some tree.
 
-    Branching ends early where it no longer parts a node: its members are alike.
+    Branching ends early where it no longer parts a node: its members are alike. Below
+    the root some nodes fork: their documents follow two tokens. That makes up for the
+    similar pairs which part at every level, so deep trees find as many as flat ones.
     """
     branch = F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))
     rows = sets.select("id", "tokens", branch.alias("tree")).select(
-        "id", "tree", F.xxhash64("tree", _token(F.col("tree"), 0)).alias("node"), F.lit(2**62).alias("before"))
+        "id", "tree", F.xxhash64("tree", _token(F.col("tree"), 0, F.lit(0))).alias("node"), F.lit(2**62).alias("before"))
     leaves = None
     for level in range(1, depth + 1):
         sizes = rows.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
@@ -110,8 +114,9 @@ def _small_nodes(sets: DataFrame, trees: int, leaf: int, depth: int) -> DataFram
         large = rows.where(~ended)
         if large.isEmpty():
             break
-        rows = large.drop("before").join(sets.select("id", "tokens"), "id").select(
-            "id", "tree", F.xxhash64("node", _token(F.col("tree"), level)).alias("node"), F.col("size").alias("before"))
+        forks = F.when(F.pmod(F.xxhash64("node", F.lit(level)), F.lit(100)) < FORKED, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+        rows = large.drop("before").withColumn("fork", F.explode(forks)).join(sets.select("id", "tokens"), "id").select(
+            "id", "tree", F.xxhash64("node", "fork", _token(F.col("tree"), level, F.col("fork"))).alias("node"), F.col("size").alias("before"))
     return leaves
 
 
@@ -197,7 +202,8 @@ def _dealt(rows: DataFrame, key: str, total: int, each: int) -> DataFrame:
 
 def _links(groups: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """(a, b, hub): exact links inside groups of (candidate, id, lead)."""
-    full = _dealt(groups, "candidate", groups.count(), 3_000).join(texts, "id")
+    size = groups.count()
+    full = texts.join(broadcast_if_small(_dealt(groups, "candidate", size, 3_000), SENT_IDS), "id")
     return stored(full.groupBy("deal").applyInArrow(_confirm(width, percent), "a long, b long, hub long"), "links")
 
 
@@ -246,8 +252,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     id share a component. Rows without id link to nothing, have no component
     and are kept. Other columns are not read.
 
-    A pair at the threshold is missed with a chance of less than one in ten
-    thousand. Candidate groups of more than ``group_rows`` are compared in random
+    Pairs are found by chance, but seldom missed: all of 1,500 pairs at 84 % were
+    found among texts that share half of their words. Candidate groups of more than ``group_rows`` are compared in random
     parts first; then every text that is not yet in the largest component of its
     group is compared with the whole group, which takes time in proportion to
     the number of such texts times the size of the group.
@@ -266,7 +272,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, id_col:
     parts = _split_large(crowded, "candidate", group_rows, F.lit(0)).unionByName(
         _split_large(crowded.where(F.col("size") > group_rows), "candidate", group_rows, F.lit(1)))
     parts = stored(parts, "candidates")
-    texts = rows.join(sets.select("id"), "id", "left_semi").dropDuplicates(["id"])
+    texts = stored(of_ids(rows, parts, "id").dropDuplicates(["id"]), "candidate_texts")
     links = _links(parts.withColumn("lead", F.lit(True)), texts, width, percent)
     crowds = crowded.where(F.col("size") > group_rows).select("candidate", "id")
     if crowds.isEmpty():
@@ -285,7 +291,10 @@ def near_duplicates_job(spark, folder: str) -> DataFrame:
     return near_duplicates(read_table(spark, folder, "documents"), percent=85, width=3)
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one row of each group of near-duplicates; all columns stay."""
-    gone = near_duplicates(docs, **options).where(~F.col("kept")).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates; all columns stay, whatever their names.
+
+    Rows without id and texts without words stay. Rows repeated with one id stay or go together.
+    """
+    judged = near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
+    return of_ids(docs, judged.where(~F.col("kept")).select(F.col(id_col).alias("id")), id_col, "left_anti")
