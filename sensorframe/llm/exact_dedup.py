@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorframe.llm.storage import stored
+from sensorframe.llm.storage import SENT_IDS, stored
+from sensorframe.operators.joins import broadcast_if_small
 from sensorframe.sources.tables import read_table
 
 RUN_ROWS = 100_000
@@ -65,7 +66,7 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                      .agg(F.count("*").alias("n")), "decided")
     keyed = docs.withColumns({"_this": docs[id_col], "_text": text_digest(docs[text_col])})
     same = keyed["_this"].eqNullSafe(F.col("_id")) & (keyed["_text"] == F.col("_digest"))
-    single = keyed.join(decided.where("n > 1 or not kept"), same, "left_anti")
+    single = keyed.join(broadcast_if_small(decided.where("n > 1 or not kept"), SENT_IDS), same, "left_anti")
     if decided.where("n > 1 and kept").isEmpty():
         return single.drop("_this", "_text")
     repeated = keyed.join(decided.where("n > 1 and kept"), same, "left_semi").dropDuplicates(["_this", "_text"])
