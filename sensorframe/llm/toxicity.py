@@ -22,20 +22,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorframe.llm.storage import keyed_schema
+from sensorframe.llm.storage import keyed_schema, labelled_rows
 from sensorframe.sources.tables import read_table
 
 # Starting vocabulary of the grammar in English, German, French and Spanish.
 INSULTS = ("idiot", "moron", "scum", "stupid", "worthless", "pathetic", "disgusting", "loser", "imbecile", "bastard",
            "dummkopf", "arschloch", "abschaum", "connard", "abruti", "ordure", "imbécil", "estúpid", "escoria")
-THREATS = ("kill you", "hurt you", "destroy you", "beat you", "bring dich um", "töte dich", "vais te tuer",
-           "te voy a matar")
+THREATS = ("kill you", "hurt you", "destroy you", "beat you", "murder you", "stab you", "shoot you", "strangle you",
+           "bring dich um", "töte dich", "vais te tuer", "te voy a matar")
 TARGETS = frozenset("you your he she they him her them du dich dein ihr er sie tu toi ton vous il elle tú usted él ella"
                     .split())
 NEGATIONS = frozenset("not no never isn't aren't wasn't don't nicht kein keine nie pas jamais aucun nunca ningún".split())
 REPORTS = frozenset("said says called wrote quoted claimed sagte nannte schrieb dit disait appelé dijo llamó escribió"
                     .split())
 
+CLAUSES = frozenset("and but und aber et mais y pero".split())
+
 STATES = ("plain", "aimed", "reported", "negated")
 # A closing quotation mark after the full stop keeps the sentence open: "You idiot!" he said.
 SENTENCE_END = re.compile(r"\n|[.!?;]++(?![\"”“»])")
@@ -45,7 +47,7 @@ TOKEN = re.compile(r"[\w'’]+|[,:\"“”„«»]")
 
 @dataclass(frozen=True)
 class Transducer:
-    """Reads symbols in one direction and writes ``kind`` for each attack that it meets in state 1.
+    """Reads symbols in one direction and writes ``kind`` for each attack that it meets in state 1 or 3.
 
     ``steps`` has the next state by state and symbol; where it has none, the state stays.
     """
@@ -57,7 +59,7 @@ class Transducer:
     def __call__(self, symbols: list[str]) -> list[str]:
         out, state = list(symbols), 0
         for i in reversed(range(len(out))) if self.backward else range(len(out)):
-            if state == 1 and symbols[i] == "attack":
+            if state in (1, 3) and symbols[i] == "attack":
                 out[i] = self.kind
             state = self.steps.get((state, symbols[i]), state)
         return out
@@ -65,16 +67,17 @@ class Transducer:
 
 # In this order, so negation wins over report and report over target. A negation after the attack counts as the last
 # word of its part of the sentence only ("an idiot he is not"), a report after it only beyond a mark ("idiot", he said).
+# What is reported ends with the clause ("she said nothing and ..."), unless a mark has opened it (he said: "... and ...").
 TRANSDUCERS = (
     Transducer("negated", {(0, "negation"): 1, (1, "mark"): 0}),
     Transducer("negated", {(0, "negation"): 1, (1, "mark"): 0, (2, "mark"): 0}
-               | {(0, s): 2 for s in ("attack", "target", "report", "other", *STATES)}, backward=True),
-    Transducer("reported", {(0, "report"): 1}),
+               | {(0, s): 2 for s in ("attack", "target", "report", "clause", "other", *STATES)}, backward=True),
+    Transducer("reported", {(0, "report"): 1, (1, "clause"): 0, (1, "mark"): 3}),
     Transducer("reported", {(0, "report"): 2, (2, "mark"): 1}, backward=True),
     Transducer("aimed", {(0, "target"): 1, (1, "mark"): 0}),
     Transducer("aimed", {(0, "target"): 1, (1, "mark"): 0}, backward=True),
 )
-SYMBOLS = (dict.fromkeys(TARGETS, "target") | dict.fromkeys(REPORTS, "report") | dict.fromkeys(NEGATIONS, "negation")
+SYMBOLS = (dict.fromkeys(CLAUSES, "clause") | dict.fromkeys(TARGETS, "target") | dict.fromkeys(REPORTS, "report") | dict.fromkeys(NEGATIONS, "negation")
            | dict.fromkeys(",:\"“”„«»", "mark"))
 
 
@@ -115,7 +118,7 @@ class Reader:
         self.any = bool(stems)
 
     def attacks(self, text: str | None) -> dict[str, int]:
-        """Number of attacks of each kind, such as ``insult negated``; a stem counts at the start of a word only."""
+        """Number of attacks of each kind, such as ``insult negated``; stems begin a word, and phrases also end one."""
         found: dict[str, int] = {}
         if not text or not self.any:
             return found
@@ -124,6 +127,8 @@ class Reader:
             start = end - length + 1
             if start <= last or start and (text[start - 1].isalnum() or text[start - 1] == "_"):
                 continue
+            if " " in text[start:end] and text[end + 1:end + 2].isalnum():
+                continue
             last = end
             hits.append((start, end, kind))
         if not hits:
@@ -245,11 +250,9 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def grammar_from_labels(docs: DataFrame, labels: DataFrame) -> Grammar:
-    """A grammar from the labelled rows of ``docs`` that aren't held out."""
-    marked = labels.select(labels["doc_id"].alias("_id"), labels["toxic"].alias("label")).where(~held_out(F.col("_id")))
-    rows = docs.select(docs["doc_id"].alias("_id"), docs["text"].alias("text"))
-    return learn_grammar(rows.join(marked, "_id"))
+def grammar_from_labels(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Grammar:
+    """A grammar from at most about ``max_rows`` labelled rows of ``docs`` that aren't held out."""
+    return learn_grammar(labelled_rows(docs, labels.where(~held_out(F.col("doc_id"))), "toxic", max_rows), max_rows)
 
 
 def toxicity_job(spark, folder: str, threshold: float = 0.7) -> DataFrame:
@@ -261,7 +264,11 @@ def toxicity_job(spark, folder: str, threshold: float = 0.7) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """``docs`` without the rows whose toxicity reaches ``threshold``; all columns stay."""
+    """``docs`` without the rows whose toxicity reaches ``threshold``; all columns stay, whatever their names.
+
+    Missing and empty texts score like texts without attacks, repeated rows are judged each, and
+    texts are read whole. Without labels the starting vocabulary decides.
+    """
     whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), "text")
     scored = score_toxicity(whole, grammar_from_labels(docs, labels), "row")
     return scored.where(F.col("score") < threshold).select("row.*")
