@@ -37,13 +37,11 @@ def features_with_series(readings: DataFrame, key: str = "session_index", order:
     return series.reduce_series(clean, exprs, key, order, channels, need_previous=prev)
 
 
-def labelled_sessions(readings: DataFrame, strata_raw: DataFrame, bundle: models.OutcomeModels,
-                      seed: int = GLOBAL_SEED, noise_seed: int | None = None) -> DataFrame:
-    """The 44-column labelled session table for sessions with readings and fully known strata."""
-    feats = features_with_series(readings)
-    known = strata.known_strata(strata.session_strata(strata_raw)).select("session_index", "season", "age_group",
-                                                                          "sensitivity")
-    base = feats.join(known, "session_index", "inner")
+def label_sessions(readings: DataFrame, known: DataFrame, bundle: models.OutcomeModels,
+                   seed: int = GLOBAL_SEED, noise_seed: int | None = None) -> DataFrame:
+    """The 44-column labelled session table for sessions with readings and a row of levels in ``known``."""
+    levels = known.select("session_index", "season", "age_group", "sensitivity")
+    base = written(features_with_series(readings).join(levels, "session_index"), "session_base")
     inputs = exposure_indices(base).withColumn("age", F.col("age_numeric"))
     labels = models.score_labels(bundle, inputs, "session_index", noise_seed)
     table = base.join(labels, "session_index", "inner")
@@ -65,8 +63,8 @@ def labelled_sessions(readings: DataFrame, strata_raw: DataFrame, bundle: models
 def labelled_dataset_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the labelled session table, write it as Parquet, CSV and manifest, and return the Parquet copy."""
     bundle = model_jobs.trained(spark, data_dir)[0]
-    table = labelled_sessions(read_table(spark, data_dir, "night_readings"), read_table(spark, data_dir, "night_strata"),
-                              bundle)
+    known = strata.known_strata(strata.session_strata(read_table(spark, data_dir, "night_strata")))
+    table = label_sessions(read_table(spark, data_dir, "night_readings"), known, bundle)
     paths = export.write_session_table(spark, table, work_path(spark, "labelled_sessions"))
     return spark.read.parquet(paths["parquet"])
 

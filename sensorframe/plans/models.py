@@ -7,6 +7,8 @@ the survey file it came from, and shared by the jobs that need it.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,6 +110,39 @@ def model_scoring_job(spark: SparkSession, data_dir: str, noise_seed: int | None
     return models.score_labels(trained(spark, data_dir)[0], inputs, "session_index", noise_seed)
 
 
+# What an undisturbed night looks like to the outcome models, by what is put right.
+REMEDIES = {"temperature": {"temp_optimal_fraction": 1.0}, "light": {"light_event_count": 0, "light_disruption_score": 0.0},
+            "sound": {"sound_above_55db_minutes": 0}, "humidity": {"humidity_out_of_range_minutes": 0}}
+
+
+def remedy_gains(sessions: DataFrame, bundle: models.OutcomeModels) -> DataFrame:
+    """(session_index, remedy, baseline, remedied, gain): predicted sleep efficiency as it is and with disturbances put right.
+
+    Predictions are raw: no noise, clipping or rounding.
+    """
+    from sensorframe.plans.sessions import exposure_indices
+    cases = {"none": {}} | REMEDIES | {"all": {c: v for remedy in REMEDIES.values() for c, v in remedy.items()}}
+    changed = sorted(cases["all"])
+    rows = sessions.withColumn("case", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("remedy"), *[(F.lit(to[c]) if c in to else F.col(c)).cast("double").alias(c) for c in changed])
+        for name, to in cases.items()])))
+    rows = rows.withColumns({c: F.col(f"case.{c}") for c in changed}).withColumn("session_index", F.struct("session_index", "case.remedy"))
+    inputs = exposure_indices(rows).withColumn("age", F.col("age_numeric"))
+    only = dataclasses.replace(bundle, models={"sleep_efficiency": bundle.models["sleep_efficiency"]})
+    scores = models.raw_predictions(only, inputs, "session_index").select("session_index.*", F.col("pred_sleep_efficiency").alias("score"))
+    asked = F.col("remedy") != "none"
+    both = scores.groupBy("session_index").agg(F.max(F.when(~asked, F.col("score"))).alias("baseline"),
+                                               F.collect_list(F.when(asked, F.struct("remedy", "score"))).alias("cases"))
+    return both.select("session_index", "baseline", F.inline("cases").alias("remedy", "remedied")).select(
+        "session_index", "remedy", "baseline", "remedied", (F.col("remedied") - F.col("baseline")).alias("gain"))
+
+
+def bedroom_remedy_gains_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which bedroom disturbance costs each session most sleep."""
+    from sensorframe.plans.sessions import sessions_table
+    return remedy_gains(sessions_table(spark, data_dir), trained(spark, data_dir)[0])
+
+
 LINEAR_INPUTS = ("age", "gender", "smoking", "sleep_duration", "caffeine", "alcohol", "exercise")
 
 

@@ -307,3 +307,8 @@ def room_night_features(readings: DataFrame) -> DataFrame:
 def room_night_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session features of every night in the room log, so that real nights compare with labelled sessions."""
     return room_night_features(room_readings_job(spark, data_dir))
+
+
+def sensor_gap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing minutes per room sensor and day: series operators take samples as consecutive, so gaps distort them."""
+    return logs.sensor_gaps(room_readings_job(spark, data_dir))
