@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, DoubleType
@@ -178,30 +178,39 @@ def sample_events(strata: DataFrame, params: DataFrame, seed: int = 42, key: str
                          amp.alias("amplitude"))
 
 
-def overlay_intervals(readings: DataFrame, events: DataFrame, column: str = "light", mode: str = "rectangle",
-                      tau: float = 3.0, key: str = "session_index", order: str = "step") -> DataFrame:
-    """Add events over start ≤ step < end to a base column: rectangles sum, decaying pulses take the max.
+def _rectangles(base: DataFrame, events: DataFrame, key: str, order: str) -> DataFrame:
+    """``base`` with ``added``, the summed amplitude of the events that cover each step.
 
-    Each event is expanded to the steps it covers (cut at the series' last
-    step), aggregated per (key, step), and equi-joined to the readings, so no
-    range join or per-key loop is needed.
+    An event is two changes, one where it starts and one after its end, and a step's sum is that of
+    the changes up to it. Where no event is open it is exactly 0.
     """
+    size = F.col("amplitude")
+    changes = events.where("n_steps > 0").select(key, F.inline(F.array(
+        F.struct(F.col("start_step").alias(order), size.alias("_change"), F.lit(1).alias("_opened")),
+        F.struct((F.col("start_step") + F.col("n_steps")).alias(order), (-size).alias("_change"), F.lit(-1).alias("_opened")))))
+    both = base.withColumn("_is_base", F.lit(True)).unionByName(changes, allowMissingColumns=True)
+    upto = Window.partitionBy(key).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    added = F.when(F.coalesce(F.sum("_opened").over(upto), F.lit(0)) > 0, F.sum("_change").over(upto)).otherwise(0.0)
+    return both.withColumn("added", added).where("_is_base").drop("_is_base", "_change", "_opened")
+
+
+def _largest_pulse(base: DataFrame, events: DataFrame, tau: float, key: str, order: str) -> DataFrame:
+    """``base`` with ``added``, the largest of the decaying pulses at each step; a pulse lasts 4 * ``tau`` steps."""
+    steps = F.sequence(F.col("start_step"), F.col("start_step") + int(math.ceil(4 * tau)) - 1)
+    pulse = F.col("amplitude") * F.exp(-(F.col(order) - F.col("start_step")) / float(tau))
+    largest = events.withColumn(order, F.explode(steps)).groupBy(key, order).agg(F.greatest(F.max(pulse), F.lit(0.0)).alias("_largest"))
+    return base.join(largest, [key, order], "left").withColumn("added", F.coalesce("_largest", F.lit(0.0))).drop("_largest")
+
+
+def overlay_intervals(readings: DataFrame, events: DataFrame, column: str = "light", mode: str = "rectangle",
+                      tau: float = 3.0, key: str = "session_index", order: str = "step") -> DataFrame:
+    """Add events over start ≤ step < end to a base column: rectangles sum, decaying pulses take the max."""
     from sensorframe.operators.series import clean_series
     base = clean_series(readings, key, order, channels=[column]).select(key, order, F.col(column).alias("base"))
-    last = base.groupBy(key).agg(F.max(order).alias("_last"))
-    ev = events.join(last, key, "inner")
     if mode == "rectangle":
-        span = F.col("n_steps")
+        out = _rectangles(base, events, key, order)
     elif mode == "decay":
-        span = F.lit(int(math.ceil(4 * tau)))
+        out = _largest_pulse(base, events, tau, key, order)
     else:
         raise ValueError(f"unknown mode {mode!r}")
-    end = F.least(F.col("start_step") + span - 1, F.col("_last"))
-    cover = ev.filter(end >= F.col("start_step")).withColumn(order, F.explode(F.sequence(F.col("start_step"), end)))
-    if mode == "rectangle":
-        added = cover.groupBy(key, order).agg(F.sum("amplitude").alias("_added"))
-    else:
-        pulse = F.col("amplitude") * F.exp(-(F.col(order) - F.col("start_step")) / float(tau))
-        added = cover.groupBy(key, order).agg(F.greatest(F.max(pulse), F.lit(0.0)).alias("_added"))
-    out = base.join(added, [key, order], "left").withColumn("added", F.coalesce("_added", F.lit(0.0)))
     return out.select(key, F.col(order).cast("int"), "base", "added", (F.col("base") + F.col("added")).alias("value"))
