@@ -3,9 +3,10 @@
 Documents are dealt to blocks of bounded size. A block sends each distinct
 n-gram once, with its count, to the part of the count table that owns its hash.
 That part adds up the counts and answers every block that asked. A word
-as frequent as any thus costs one entry per block, not one per occurrence. Back
-in the block, counts join the n-grams of each document, minus the document's
-own, and the scores add up.
+as frequent as any thus costs one entry per block, not one per occurrence. From
+three words on, a block asks only for n-grams whose beginning and end both stand in
+other blocks, as the others cannot. Back in the block, counts join the n-grams of
+each document, minus the document's own, and the scores add up.
 """
 
 from __future__ import annotations
@@ -53,6 +54,30 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
+def block_totals(keys: list[np.ndarray], answers: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """(totals, shared) of a block's words, from the answers to what it has asked.
+
+    ``totals`` has, for each order in ``keys``, how often the n-gram that ends in each word occurs
+    in all documents. ``shared`` tells whether the next longer one may stand in other blocks.
+    """
+    answers = answers.sort_by([("n", "ascending"), ("owner", "ascending")])
+    orders, totals, shared = answers["n"].to_numpy(), [], np.zeros(0, bool)
+    for n, each in enumerate(keys, 1):
+        total, other = np.zeros(len(each)), np.zeros(len(each), bool)
+        held = np.flatnonzero(each != 0)
+        _, which, own = np.unique(each[held], return_inverse=True, return_counts=True)
+        total[held] = own[which]
+        asked = held[shared[held]] if n > 2 else held
+        if len(asked):
+            found = np.concatenate([_unpacked(answers["totals"][int(i)].as_py(), np.uint64) for i in np.flatnonzero(orders == n)])
+            everywhere = found[np.unique(each[asked], return_inverse=True)[1]]
+            other[asked] = everywhere > total[asked]
+            total[asked] = everywhere
+        totals.append(total)
+        shared = other & np.append(False, other[:-1])[: len(other)]
+    return totals, shared
+
+
 def score_words(keys: list[np.ndarray], counts: list[np.ndarray], total: np.ndarray, alpha: float) -> np.ndarray:
     """Log-score of each word from the counts of the n-grams that end in it; 0 stands for unseen.
 
@@ -89,19 +114,31 @@ def backoff_scores(docs: DataFrame, order: int = 3, alpha: float = 0.4, id_col:
     rows = docs.select(F.pmod(F.xxhash64(docs[id_col]), F.lit(parts)).alias("block"), docs[id_col].alias("id"), text.alias("text"))
     sent = ["owner", "block", "n", "keys", "counts"]
 
-    def ask(table: pa.Table) -> pa.Table:
+    def questions(block: int, wanted: dict[int, np.ndarray]) -> pa.Table:
+        """The distinct n-grams that a block sends to each owner, by their order."""
         out = []
-        keys, _ = block_ngrams(table["text"].to_pylist(), order)
-        for n, each in enumerate(keys, 1):
-            distinct, times = np.unique(each[each != 0], return_counts=True)
+        for n, each in wanted.items():
+            distinct, times = np.unique(each, return_counts=True)
             owner = _owners(distinct, parts)
             cuts = np.flatnonzero(np.diff(owner, prepend=-1, append=parts))
-            out += [(int(owner[a]), table["block"][0].as_py(), n, _packed(np.diff(distinct[a:b], prepend=np.uint64(0))),
+            out += [(int(owner[a]), block, n, _packed(np.diff(distinct[a:b], prepend=np.uint64(0))),
                      _packed(times[a:b].astype(np.uint32))) for a, b in zip(cuts, cuts[1:])]
         columns = list(zip(*out)) or [[]] * 5
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
                         sent)
 
+    def ask(table: pa.Table) -> pa.Table:
+        keys, _ = block_ngrams(table["text"].to_pylist(), min(order, 2))
+        return questions(table["block"][0].as_py(), {n: each[each != 0] for n, each in enumerate(keys, 1)})
+
+    def ask_longer(n: int):
+        def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+            keys, _ = block_ngrams(texts["text"].to_pylist(), n)
+            _, shared = block_totals(keys[:-1], answers)
+            return questions(texts["block"][0].as_py(), {n: keys[-1][shared & (keys[-1] != 0)]})
+
+        return run
+
     def answer(table: pa.Table) -> pa.Table:
         orders, totals = table["n"].to_numpy(), [b""] * len(table)
         for n in range(1, order + 1):
@@ -119,24 +156,23 @@ def backoff_scores(docs: DataFrame, order: int = 3, alpha: float = 0.4, id_col:
         keys, offsets = block_ngrams(texts["text"].to_pylist(), order)
         length = np.diff(offsets)
         row = np.repeat(np.arange(len(length)), length)
-        answers, counts = answers.sort_by([("n", "ascending"), ("owner", "ascending")]), []
-        orders = answers["n"].to_numpy()
-        for n, each in enumerate(keys, 1):
-            mine, found = np.flatnonzero(each != 0), np.zeros(len(each))
-            if len(mine):
-                totals = np.concatenate([_unpacked(answers["totals"][int(i)].as_py(), np.uint64) for i in np.flatnonzero(orders == n)])
-                distinct, which = np.unique(each[mine], return_inverse=True)
-                _, pair, own = np.unique(row[mine] * len(distinct) + which, return_inverse=True, return_counts=True)
-                found[mine] = totals[which] - own[pair]
-            counts.append(found)
+        counts, _ = block_totals(keys, answers)
+        for each, total in zip(keys, counts, strict=True):
+            mine = np.flatnonzero(each != 0)
+            distinct, which = np.unique(each[mine], return_inverse=True)
+            _, pair, own = np.unique(row[mine] * len(distinct) + which, return_inverse=True, return_counts=True)
+            total[mine] -= own[pair]
         values = score_words(keys, counts, (all_words - length)[row].astype(float), alpha)
         upto = np.concatenate(([0], np.cumsum(values)))
         sums = upto[offsets[1:]] - upto[offsets[:-1]]
         return pa.table([texts["id"], pa.array(length), pa.array(sums), pa.array(sums / np.maximum(length, 1), mask=length == 0)],
                         ["id", "n_words", "score", "mean_score"])
 
-    answers = (rows.groupBy("block").applyInArrow(ask, "owner long, block long, n int, keys binary, counts binary")
-               .groupBy("owner").applyInArrow(answer, "block long, n int, owner long, totals binary"))
+    asked, answered = "owner long, block long, n int, keys binary, counts binary", "block long, n int, owner long, totals binary"
+    answers = rows.groupBy("block").applyInArrow(ask, asked).groupBy("owner").applyInArrow(answer, answered)
+    for n in range(3, order + 1):
+        longer = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(ask_longer(n), asked)
+        answers = answers.unionByName(longer.groupBy("owner").applyInArrow(answer, answered))
     return (rows.groupBy("block").cogroup(answers.groupBy("block"))
             .applyInArrow(score, keyed_schema(rows, "id", "n_words long, score double, mean_score double")).withColumnRenamed("id", id_col))
 

@@ -101,6 +101,30 @@ def test_backoff_scores_with_many_blocks(spark):
     assert one[4].n_words == 0 and one[4].mean_score is None
 
 
+@pytest.mark.parametrize(("block_chars", "order"), [(10**6, 3), (400, 3), (400, 4)])
+def test_backoff_scores_by_brute_force(spark, block_chars, order):
+    rng = np.random.default_rng(6)
+    texts = [" ".join(rng.choice(WORDS[:9], rng.integers(0, 25))) for _ in range(60)] + [None, WORDS[300]]
+    split = [(t or "").split() for t in texts]
+    seen = [Counter(tuple(w[i:i + n]) for n in range(1, order + 1) for i in range(len(w) - n + 1)) for w in split]
+    every, n_words = sum(seen, Counter()), sum(map(len, split))
+    got = rows(backoff.backoff_scores(table(spark, texts), order=order, block_chars=block_chars))
+    for i, words in enumerate(split):
+        total = 0.0
+        for at in range(len(words)):
+            factor = 1.0
+            for n in range(min(order, at + 1), 0, -1):
+                gram = tuple(words[at + 1 - n:at + 1])
+                count = every[gram] - seen[i][gram]
+                if n == 1:
+                    total += math.log(factor * max(count, 0.5) / (n_words - len(words)))
+                elif count:
+                    total += math.log(factor * count / max(every[gram[:-1]] - seen[i][gram[:-1]], count))
+                    break
+                factor *= 0.4
+        assert got[i].score == pytest.approx(total) and got[i].n_words == len(words)
+
+
 def test_backoff_scores_look_two_words_back(spark):
     got = rows(backoff.backoff_scores(table(spark, ["p q r", "x q s", "p q s", "p q r"])))
     assert math.isclose(got[2].score, math.log(2 / 9) + math.log(0.4 / 3))
