@@ -2,7 +2,7 @@
 
 Documents are dealt to blocks of bounded size. A block sends each distinct
 n-gram once, with its count, to the part of the count table that owns its hash.
-That part adds up the counts and answers every block that asked. A word
+That part adds up the counts and tells every block that asked how often others have it. A word
 as frequent as any thus costs one entry per block, not one per occurrence. From
 three words on, a block asks only for n-grams whose beginning and end both stand in
 other blocks, as the others cannot. Back in the block, counts join the n-grams of
@@ -69,10 +69,10 @@ def block_totals(keys: list[np.ndarray], answers: pa.Table) -> tuple[list[np.nda
         total[held] = own[which]
         asked = held[shared[held]] if n > 2 else held
         if len(asked):
-            found = np.concatenate([_unpacked(answers["totals"][int(i)].as_py(), np.uint64) for i in np.flatnonzero(orders == n)])
-            everywhere = found[np.unique(each[asked], return_inverse=True)[1]]
-            other[asked] = everywhere > total[asked]
-            total[asked] = everywhere
+            found = np.concatenate([_unpacked(answers["others"][int(i)].as_py(), np.uint64) for i in np.flatnonzero(orders == n)])
+            elsewhere = found[np.unique(each[asked], return_inverse=True)[1]]
+            other[asked] = elsewhere > 0
+            total[asked] += elsewhere
         totals.append(total)
         shared = other & np.append(False, other[:-1])[: len(other)]
     return totals, shared
@@ -140,17 +140,17 @@ def backoff_scores(docs: DataFrame, order: int = 3, alpha: float = 0.4, id_col:
         return run
 
     def answer(table: pa.Table) -> pa.Table:
-        orders, totals = table["n"].to_numpy(), [b""] * len(table)
+        orders, others = table["n"].to_numpy(), [b""] * len(table)
         for n in range(1, order + 1):
             at = np.flatnonzero(orders == n)
             keys = [np.cumsum(_unpacked(table["keys"][int(i)].as_py(), np.uint64), dtype=np.uint64) for i in at]
             if keys:
                 counts = np.concatenate([_unpacked(table["counts"][int(i)].as_py(), np.uint32) for i in at])
                 distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-                summed = np.bincount(which, counts, len(distinct))[which].astype(np.uint64)
-                for i, each in zip(at, np.split(summed, np.cumsum([len(k) for k in keys])[:-1])):
-                    totals[i] = _packed(each)
-        return pa.table([table["block"], table["n"], table["owner"], pa.array(totals, pa.binary())], ["block", "n", "owner", "totals"])
+                elsewhere = np.bincount(which, counts, len(distinct))[which].astype(np.uint64) - counts
+                for i, each in zip(at, np.split(elsewhere, np.cumsum([len(k) for k in keys])[:-1])):
+                    others[i] = _packed(each)
+        return pa.table([table["block"], table["n"], table["owner"], pa.array(others, pa.binary())], ["block", "n", "owner", "others"])
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         keys, offsets = block_ngrams(texts["text"].to_pylist(), order)
@@ -168,7 +168,7 @@ def backoff_scores(docs: DataFrame, order: int = 3, alpha: float = 0.4, id_col:
         return pa.table([texts["id"], pa.array(length), pa.array(sums), pa.array(sums / np.maximum(length, 1), mask=length == 0)],
                         ["id", "n_words", "score", "mean_score"])
 
-    asked, answered = "owner long, block long, n int, keys binary, counts binary", "block long, n int, owner long, totals binary"
+    asked, answered = "owner long, block long, n int, keys binary, counts binary", "block long, n int, owner long, others binary"
     answers = rows.groupBy("block").applyInArrow(ask, asked).groupBy("owner").applyInArrow(answer, answered)
     for n in range(3, order + 1):
         longer = rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(ask_longer(n), asked)
