@@ -34,9 +34,7 @@ def ranked_by_brute_force(docs, items, k):
 
 
 @pytest.mark.parametrize("item_words", [12, 150])
-def test_lexical_search_by_brute_force(spark, monkeypatch, item_words):
-    monkeypatch.setattr(lexical_search, "FIRST_SCORED", 2)
-    monkeypatch.setattr(lexical_search, "PIECE_CHARS", 50)
+def test_lexical_search_by_brute_force(spark, item_words):
     rng = np.random.default_rng(5)
     words = np.array([f"w{i}" for i in range(200)] + ["Éa", "éa", "THE", "the", "x_y", "日本"])
     odds = 1 / np.arange(1, len(words) + 1)
@@ -54,6 +52,23 @@ def test_lexical_search_by_brute_force(spark, monkeypatch, item_words):
     assert got == ranked_by_brute_force(docs, items, 4)
 
 
+def test_terms_of_texts_read_in_pieces(monkeypatch):
+    text = "One two-TWO ÉÉ " * 40 + "x" * 99
+    whole = lexical_search.term_counts(text)
+    monkeypatch.setattr(lexical_search, "PIECE_CHARS", 7)
+    assert lexical_search.term_counts(text) == whole == {"one": 40, "two": 80, "ÉÉ": 40, "x" * 99: 1}
+
+
+def test_competitors_are_found_whatever_the_bound():
+    rng = np.random.default_rng(1)
+    terms, query = rng.integers(-9, 10, (20, 500)).astype(float), rng.integers(-9, 10, 20).astype(float)
+    scores = query @ terms
+    for least in (None, -10**6, 0, int(np.sort(scores)[-3]), 10**6):
+        found, score = vector_search.competitors(query, terms, terms.min(axis=1), terms.max(axis=1), least)
+        assert found.tolist() == np.flatnonzero(scores >= (-np.inf if least is None else least)).tolist()
+        assert (score == scores[found]).all()
+
+
 def test_lexical_search_of_empty_tables(spark):
     docs = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "two")], "item_id long, text string")
@@ -73,7 +88,6 @@ def nearest_by_brute_force(vectors, k, scale):
 
 @pytest.mark.parametrize("size", [1.0, 1e5])
 def test_vector_search_by_brute_force(spark, monkeypatch, size):
-    monkeypatch.setattr(vector_search, "SHARD_VALUES", 400)
     monkeypatch.setattr(vector_search, "QUERY_BYTES", 1500)
     rng = np.random.default_rng(6)
     points = [(i, (rng.normal(size=12) * size).tolist()) for i in range(500)]
