@@ -174,21 +174,35 @@ def test_fingerprints_and_edits(spark):
         assert got[i].edited_sha256 == hashlib.sha256((this[:len(this) - half] + after[:half]).encode()).hexdigest()
     assert got[0].fingerprint == got[1].fingerprint and got[0].near_next == 1
     assert got[2].near_edited > got[2].near_next
-    assert set(got[0].near_fingerprints) == {got[0].fingerprint, got[2].fingerprint} and got[0].n_near == 3
+    assert [(got[i].near_class, got[i].class_size) for i in range(6)] == [(0, 3), (0, 3), (0, 3), (3, 1), (4, 2), (4, 2)]
 
 
-def test_near_fingerprints_by_brute_force(spark):
+@pytest.mark.parametrize("reach", [1, 3])
+def test_classes_of_fingerprints_by_brute_force(spark, reach):
     rng = np.random.default_rng(5)
-    start = [int.from_bytes(rng.bytes(16)) for _ in range(20)]
-    known = start + [f ^ sum(1 << int(b) for b in rng.choice(128, n, replace=False)) for f in start for n in range(1, 22)]
 
-    def halves(prints):
-        return spark.createDataFrame([tuple(np.array([f >> 64, f & 2**64 - 1], np.uint64).view(np.int64).tolist()) for f in prints],
-                                     "high long, low long")
-
-    got = {(r.high % 2**64 << 64) + r.low % 2**64: {(f.high % 2**64 << 64) + f.low % 2**64 for f in r.near}
-           for r in fingerprints.near_fingerprints(halves(start), halves(known)).collect()}
-    assert got == {f: {k for k in known if (f ^ k).bit_count() <= 16} for f in start}
+    def turn(f, n):
+        return f ^ sum(1 << int(b) for b in rng.choice(128, n, replace=False))
+
+    start = [int.from_bytes(rng.bytes(16)) for _ in range(12)]
+    crowd = [turn(start[0], int(n)) for n in rng.integers(1, 14, 150)]
+    known = start + crowd + [turn(f, n) for f in start[1:] for n in range(1, 22)]
+
+    def linked(f, g):
+        blocks = [((f ^ g) >> s & 0xFFFFFFFF).bit_count() for s in (0, 32, 64, 96)]
+        return sum(blocks) <= 16 and min(blocks) <= 2
+
+    expected = list(range(len(known)))
+    for i in range(len(known)):
+        for j in range(i):
+            if linked(known[i], known[j]) and expected[i] != expected[j]:
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if c == high else c for c in expected]
+    prints = spark.createDataFrame([(i, *np.array([f >> 64, f & 2**64 - 1], np.uint64).view(np.int64).tolist())
+                                    for i, f in enumerate(known)], "node long, high long, low long")
+    got = {r.node: r.component for r in fingerprints.near_classes(prints, reach=reach).collect()}
+    assert [got.get(i, i) for i in range(len(known))] == expected
+    assert fingerprints.near_classes(prints.limit(0)).isEmpty()
 
 
 def test_packing_respects_room_sources_and_copies(spark):
