@@ -10,6 +10,7 @@ are submitted concurrently.
 from __future__ import annotations
 
 import json
+import math
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from sensorframe import presets
 from sensorframe.functions.columns import keyed_normal
 from sensorframe.operators.labels import normalize_shares
+from sensorframe.sources.export import written
 
 
 @dataclass
@@ -52,8 +54,12 @@ def fold_of(key: str | Column, folds: int = presets.CV_FOLDS, seed: int = preset
     return F.pmod(F.xxhash64(F.lit(seed), k), F.lit(folds)).cast("int")
 
 
-def dealt_by_key(df: DataFrame, key: str, partitions: int = presets.FOREST_PARTITIONS) -> DataFrame:
-    """``df`` in partitions and an order that depend on its rows alone, as forests sample by both."""
+def dealt_by_key(df: DataFrame, key: str, partition_rows: int = presets.FOREST_PARTITION_ROWS) -> DataFrame:
+    """``df`` in partitions and an order that depend on its rows alone, as forests sample by both.
+
+    There is one partition per ``partition_rows`` rows, and a few for any table.
+    """
+    partitions = max(presets.FOREST_PARTITIONS, math.ceil(df.count() / partition_rows))
     return df.repartition(partitions, key).sortWithinPartitions(key, *[c for c in df.columns if c != key])
 
 
@@ -107,19 +113,19 @@ def train_outcome_models(survey_inputs: DataFrame, targets=presets.TARGETS, inpu
                          key: str = "id", trees: int = presets.FOREST_TREES, seed: int = presets.FOREST_SEED,
                          max_depth: int = presets.FOREST_MAX_DEPTH,
                          folds: int = presets.CV_FOLDS,
-                         partitions: int = presets.FOREST_PARTITIONS) -> tuple[OutcomeModels, DataFrame, dict]:
+                         partition_rows: int = presets.FOREST_PARTITION_ROWS) -> tuple[OutcomeModels, DataFrame, dict]:
     """Fit one forest per target on all kept rows and cross-validate it.
 
-    A forest draws its samples partition by partition, so rows are dealt to
-    ``partitions`` by their key and sorted inside: the same rows give the same
-    models, whatever came before. Raise ``partitions`` for tables of many
-    million rows; ``max_depth`` bounds how finely a tree may split them.
+    A forest draws its samples partition by partition, so rows are dealt by
+    their key to one partition per ``partition_rows`` rows and sorted inside: the
+    same rows give the same models, whatever came before. ``max_depth`` bounds how
+    finely a tree may split them.
 
     Returns the models, the training summary (target, n_rows, n_features,
     cv_rmse, cv_r2, residual_std) and the out-of-fold predictions per target.
     """
     train, medians = prepare_training(survey_inputs, inputs, targets)
-    train = dealt_by_key(train.select(key, *inputs, *targets), key, partitions).persist()
+    train = dealt_by_key(train.select(key, *inputs, *targets), key, partition_rows).persist()
     n_rows = train.count()
     args = {"trees": trees, "seed": seed, "max_depth": max_depth}
     data = train.withColumn("_fold", fold_of(key, folds))
@@ -135,8 +141,8 @@ def train_outcome_models(survey_inputs: DataFrame, targets=presets.TARGETS, inpu
 
     workers = 2 * survey_inputs.sparkSession.sparkContext.defaultParallelism
     fits = dict(_parallel(fit, jobs, workers))
-    oof = _union([_held_out(fits[(t, f)], data, t, f).withColumn("target", F.lit(t))
-                  for t in targets for f in range(folds)]).persist()
+    held_out = _union([_held_out(fits[(t, f)], data, t, f).withColumn("target", F.lit(t)) for t in targets for f in range(folds)])
+    oof = written(held_out, "held_out")
     e = F.col("actual") - F.col("predicted")
     per_fold = oof.groupBy("target", "fold").agg(
         F.sqrt(F.avg(e * e)).alias("rmse"), (F.lit(1.0) - F.try_divide(F.avg(e * e), F.var_pop("actual"))).alias("r2"))
@@ -151,8 +157,7 @@ def train_outcome_models(survey_inputs: DataFrame, targets=presets.TARGETS, inpu
         m = summary[t]
         rows.append((t, n_rows, len(inputs), m.cv_rmse, m.cv_r2, m.residual_std))
         bundle.residual_std[t] = float(m.residual_std)
-    spark = survey_inputs.sparkSession
-    table = spark.createDataFrame(
+    table = survey_inputs.sparkSession.createDataFrame(
         rows, "target string, n_rows bigint, n_features int, cv_rmse double, cv_r2 double, residual_std double")
     train.unpersist()
     return bundle, table, predictions

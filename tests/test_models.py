@@ -107,3 +107,12 @@ def test_untrained_target_fallback(spark):
     r = models.score_labels(bundle, df).collect()[0]
     assert r.sleep_efficiency == 0.75 and r.awakenings == 2
     assert r.rem_pct + r.deep_pct + r.light_pct == pytest.approx(100)
+
+
+def test_larger_tables_train_in_more_partitions(spark):
+    rows = spark.range(1000)
+    assert models.dealt_by_key(rows, "id").rdd.getNumPartitions() == 4
+    dealt = models.dealt_by_key(rows, "id", partition_rows=100)
+    assert dealt.rdd.getNumPartitions() == 10 and dealt.count() == 1000
+    again = models.dealt_by_key(rows.repartition(7), "id", partition_rows=100)
+    assert again.rdd.glom().collect() == dealt.rdd.glom().collect()
