@@ -13,7 +13,7 @@ import heapq
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 from typing import NamedTuple
 
@@ -234,7 +234,7 @@ class WordTable:
 
     def clear(self) -> None:
         self.number: dict[str, int] = {}
-        self.options: dict[str, list[float]] = {}
+        self.options: dict[str, list[tuple[float, np.ndarray]]] = {}
         self.ids = np.zeros(0, np.int32)
         self.count, self.first = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.score, self.loss = np.zeros(0), np.zeros(0)
@@ -245,11 +245,14 @@ class WordTable:
         self.ids, self.count = np.concatenate((self.ids, ids)), np.concatenate((self.count, count))
         self.score, self.loss = np.concatenate((self.score, score)), np.concatenate((self.loss, loss))
 
-    def rank_losses(self, word: str, n: int) -> list[float]:
-        """What each of the ``n`` best segmentations of a word loses against the first."""
+    def ranked(self, word: str, n: int) -> list[tuple[float, np.ndarray]]:
+        """(loss against the first, ids) of the ``n`` best segmentations of a known word; the first is the one in the table."""
         if (known := self.options.get(word)) is None:
-            found = self.lattice.n_best(word, n)
-            known = self.options[word] = [found[0][0] - score for score, _ in found]
+            k = self.number[word]
+            best = self.ids[self.first[k]:self.first[k] + self.count[k]]
+            found = [(score, np.array(ids, np.int32)) for score, ids in self.lattice.n_best(word, n)]
+            others = [(found[0][0] - score, ids) for score, ids in found if not np.array_equal(ids, best)]
+            known = self.options[word] = [(0.0, best), *others][:n]
         return known
 
     def learn(self, words: set[str]) -> None:
@@ -271,7 +274,7 @@ def _further(table: WordTable, words: list[str], loss: np.ndarray, total: float,
     """(scores, changes) of the ``n`` best segmentations of a text, from the words that lose least by a change."""
     close = np.argpartition(loss, n - 2)[: n - 1] if len(loss) >= n > 1 else np.arange(len(loss) if n > 1 else 0)
     close = [int(i) for i in close if loss[i] < math.inf]
-    losses = [table.rank_losses(words[i], n) for i in close]
+    losses = [[lost for lost, _ in table.ranked(words[i], n)] for i in close]
     start = (0,) * len(close)
     queue, scores, changes, seen = [(0.0, start)], [], [], {start}
     while queue and len(scores) < n:
@@ -286,13 +289,23 @@ def _further(table: WordTable, words: list[str], loss: np.ndarray, total: float,
     return scores, changes
 
 
+def _exchanged(ids: np.ndarray, at: np.ndarray, swaps: dict[int, np.ndarray]) -> np.ndarray:
+    """A text's ``ids`` with other pieces for some of its words; word i has those from ``at[i]`` to ``at[i + 1]``."""
+    parts, lo = [], at[0]
+    for word in sorted(swaps):
+        parts += [ids[lo:at[word]], swaps[word]]
+        lo = at[word + 1]
+    return np.concatenate([*parts, ids[lo:at[-1]]])
+
+
 def segment_texts(table: WordTable, texts: list[str | None], n: int
-                  ) -> tuple[np.ndarray, np.ndarray, list[tuple[list[float], list[list[tuple[int, int]]]]]]:
+                  ) -> tuple[np.ndarray, np.ndarray, list[tuple[list[float], list[list[tuple[int, int]]], list[np.ndarray]]]]:
     """(ids, counts, further) of a block of texts.
 
     ``ids`` joins the best segmentations, ``counts`` has their lengths, and
-    ``further`` the scores of the ``n`` best of each text with the (word, rank)
-    pairs in which they depart from the best; words count from 0.
+    ``further`` the scores of the ``n`` best of each text, the (word, rank)
+    pairs in which they depart from the best, and the ids of all but the best;
+    words count from 0.
     """
     if len(table.number) > KNOWN_WORDS:
         table.clear()
@@ -305,16 +318,24 @@ def segment_texts(table: WordTable, texts: list[str | None], n: int
     ids = table.ids[np.arange(upto[-1]) + np.repeat(table.first[number] - upto[:-1], count)]
     further = []
     for words, hi in zip(split, ends.tolist(), strict=True):
-        mine = number[hi - len(words):hi]
-        further.append(_further(table, words, table.loss[mine], float(table.score[mine].sum()), n))
+        lo = hi - len(words)
+        mine = number[lo:hi]
+        scores, changes = _further(table, words, table.loss[mine], float(table.score[mine].sum()), n)
+        others = [_exchanged(ids, upto[lo:hi + 1], {w: table.options[words[w]][r][1] for w, r in option}) for option in changes[1:]]
+        further.append((scores, changes, others))
     return ids, upto[ends] - upto[ends - sizes], further
 
 
+def _offsets(counts: Sequence[int]) -> np.ndarray:
+    return np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+
+
 def segment(docs: DataFrame, model_file: str, n: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: id, ids, scores, changes, restored.
+    """One row per row of ``docs``: id, ids, others, scores, changes, restored.
 
-    ``ids`` is the best segmentation of the whole text, ``scores`` has the
-    log-scores of the ``n`` best, and ``changes`` tells in which of them (``option``)
+    ``ids`` is the best segmentation of the whole text and ``others`` has the
+    next best ones, whole as well. ``scores`` has the log-scores of all these
+    ``n``, and ``changes`` tells in which of them (``option``)
     which ``word`` takes its own next-best segmentation ``rank``, all from 0. Fewer than
     ``n`` come back if the text has no more. ``restored`` tells whether ``ids`` decode to the text. Missing and empty texts have no
     ids and one segmentation of score 0. Repeated rows are segmented each;
@@ -331,17 +352,20 @@ def segment(docs: DataFrame, model_file: str, n: int = 4, id_col: str = "doc_id"
             texts = batch.column(1).to_pylist()
             for lo, hi in text_slices(texts):
                 ids, counts, further = segment_texts(table, texts[lo:hi], n)
-                offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+                offsets = _offsets(counts)
+                others = [found for _, _, more in further for found in more]
+                pieces = pa.ListArray.from_arrays(_offsets(list(map(len, others))), np.concatenate([ids[:0], *others]))
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(lo, hi - lo), pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)),
-                    pa.array([scores for scores, _ in further], pa.list_(pa.float64())),
-                    pa.array([[{"option": o, "word": w, "rank": r} for o, c in enumerate(changes) for w, r in c] for _, changes in further], change),
+                    batch.column(0).slice(lo, hi - lo), pa.ListArray.from_arrays(offsets, ids),
+                    pa.ListArray.from_arrays(_offsets([len(more) for _, _, more in further]), pieces),
+                    pa.array([scores for scores, _, _ in further], pa.list_(pa.float64())),
+                    pa.array([[{"option": o, "word": w, "rank": r} for o, c in enumerate(changes) for w, r in c] for _, changes, _ in further], change),
                     pa.array([decode(ids[a:b].tolist()) == (text or "") for text, a, b in zip(texts[lo:hi], offsets, offsets[1:])], pa.bool_())],
-                    ["id", "ids", "scores", "changes", "restored"])
+                    ["id", "ids", "others", "scores", "changes", "restored"])
 
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     return rows.mapInArrow(run, keyed_schema(
-        rows, "id", "ids array<int>, scores array<double>, changes array<struct<option:int,word:int,rank:int>>, restored boolean")).withColumnRenamed("id", id_col)
+        rows, "id", "ids array<int>, others array<array<int>>, scores array<double>, changes array<struct<option:int,word:int,rank:int>>, restored boolean")).withColumnRenamed("id", id_col)
 
 
 def join_pieces(segmented: DataFrame, model_file: str, id_col: str = "doc_id") -> DataFrame:
@@ -363,4 +387,4 @@ def segment_job(spark, folder: str) -> DataFrame:
     """The four best segmentations of every document."""
     found = segment(read_table(spark, folder, "documents"),
                     os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return found.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "scores", "changes", "restored")
+    return found.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "others", "scores", "changes", "restored")

@@ -166,6 +166,20 @@ def test_segmentation_round_trip(spark):
     assert all(r.scores == sorted(r.scores, reverse=True) for r in found.collect())
 
 
+def test_all_segmentations_of_a_text_come_back_whole(spark, lattice):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = ["hello there", "☃a  b", "aaaa", "x", "", None]
+    got = rows(segmentation.segment(table(spark, texts), path, n=6))
+    scores = {i: s for i, s in lattice.pieces.values()}
+    for i, text in enumerate(texts):
+        found = [got[i].ids, *got[i].others]
+        assert len(found) == len(got[i].scores) == len(set(map(tuple, found)))
+        assert [lattice.decode(ids) for ids in found] == [text or ""] * len(found)
+        if text and "☃" not in text:
+            assert [sum(scores[p] for p in ids) for ids in found] == pytest.approx(got[i].scores)
+    assert len(got[0].others) == 5
+
+
 def test_fingerprints_and_edits(spark):
     got = rows(fingerprints.edit_sensitivity(table(spark)))
     texts = [t or "" for t in TEXTS]
