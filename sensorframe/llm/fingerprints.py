@@ -17,6 +17,7 @@ from sensorframe.operators.joins import broadcast_if_small
 from sensorframe.sources.tables import read_table
 
 BITS = 128
+PARTS = 3
 RADIUS = 16  # 48 pairs of different texts that share 80 % of their five-word sequences lay 0 to 16 bits apart
 TWO_COUNTERS = 0x0000000100000001
 NO_ID = -(2**63)
@@ -62,11 +63,25 @@ def distance(a: tuple[Column, Column], b: tuple[Column, Column]) -> Column:
     return F.bit_count(a[0].bitwiseXOR(b[0])) + F.bit_count(a[1].bitwiseXOR(b[1]))
 
 
-def _blocks(high: Column, low: Column) -> Column:
-    """The four blocks of 32 bits of a fingerprint as numbers that also name their block."""
-    cuts = [(half, start) for half in (high, low) for start in (0, 32)]
-    return F.array(*[F.shiftrightunsigned(half, start).bitwiseAND(F.lit(0xFFFFFFFF)) + F.lit(n << 32)
-                     for n, (half, start) in enumerate(cuts)])
+def _masks(radius: int) -> Column:
+    """(number, high, low) of masks, one of which hides all differences between any two fingerprints within ``radius`` bits.
+
+    The bits are dealt to PARTS parts. One of them holds at most r = ``radius`` / PARTS of the
+    differences. Each of its bits has a binary vector of length r + 1, and every
+    other such vector v gives a mask of the bits whose vectors have an odd product
+    with v. As r vectors never span all r + 1 dimensions, some v is orthogonal to
+    those of all differing bits.
+    """
+    size = 2 ** (radius // PARTS + 1) - 1
+    masks = []
+    for part in range(PARTS):
+        for v in range(1, size + 1):
+            # Steps of 4 visit all vectors, as their number is odd, and let every mask keep about half of its part.
+            kept = sum(1 << bit for i, bit in enumerate(range(part, BITS, PARTS)) if ((1 + 4 * i % size) & v).bit_count() % 2)
+            high, low = (int.from_bytes(half, signed=True) for half in (kept.to_bytes(16)[:8], kept.to_bytes(16)[8:]))
+            masks.append(F.struct(F.lit(len(masks)).cast("long").alias("number"), F.lit(high).cast("long").alias("high"),
+                                  F.lit(low).cast("long").alias("low")))
+    return F.array(*masks)
 
 
 def _links(pairs: DataFrame, prints: DataFrame, radius: int) -> DataFrame:
@@ -82,19 +97,18 @@ def near_classes(prints: DataFrame, radius: int = RADIUS, reach: int = 1) -> Dat
 
     ``prints`` has one row per distinct fingerprint: node (a whole number), high
     and low. Two fingerprints are linked when they differ in at most ``radius``
-    bits, and in at most two bits of one of their four blocks. The second holds for
-    all pairs within 11 bits and for most of those within 16.
+    bits.
 
-    Every block stands in a table by its own value and by each value with one bit
-    turned, so linked fingerprints meet under some value. There each is compared
+    Every fingerprint stands in a table by what each of several masks leaves of
+    it, so linked fingerprints meet under some value. There each is compared
     with the ``reach`` nodes before it.
     Under values with more fingerprints, those outside the largest class are then
     compared with all others of another class. No link between classes is lost, and
     a group of near copies is never expanded into all of its pairs.
     """
-    turned = F.array(F.lit(0).cast("long"), *[F.lit(1 << b).cast("long") for b in range(32)])
-    tables = prints.select("node", F.explode(_blocks(F.col("high"), F.col("low"))).alias("block")).select(
-        "node", F.explode(F.transform(turned, lambda t: F.col("block").bitwiseXOR(t))).alias("block"))
+    masked = F.xxhash64(F.col("high").bitwiseAND(F.col("mask.high")), F.col("low").bitwiseAND(F.col("mask.low")))
+    tables = prints.select("node", "high", "low", F.explode(_masks(radius)).alias("mask")).select(
+        "node", (F.shiftleft("mask.number", 24) + masked.bitwiseAND(F.lit(0xFFFFFF))).alias("block"))
     line = Window.partitionBy("block").orderBy("node")
     meetings = stored(tables.withColumn("n", F.count("*").over(Window.partitionBy("block"))).where("n > 1").withColumn(
         "before", F.collect_list("node").over(line.rowsBetween(-reach, -1))), "meetings")

@@ -203,8 +203,7 @@ def test_classes_of_fingerprints_by_brute_force(spark, reach):
     known = start + crowd + [turn(f, n) for f in start[1:] for n in range(1, 22)]
 
     def linked(f, g):
-        blocks = [((f ^ g) >> s & 0xFFFFFFFF).bit_count() for s in (0, 32, 64, 96)]
-        return sum(blocks) <= 16 and min(blocks) <= 2
+        return (f ^ g).bit_count() <= 16
 
     expected = list(range(len(known)))
     for i in range(len(known)):
