@@ -313,3 +313,35 @@ def test_quality_model_shares_out_all_probability(spark):
     last = np.concatenate([seen, unseen])
     for before in (quality.START << 20 | quality.START, seen[-1] << 20 | seen[-2], seen[-1] << 20 | unseen[0]):
         assert math.isclose(model.probabilities(before << 20 | last).sum(), 1, abs_tol=1e-4)
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_quality_model_equals_kneser_ney_by_hand(spark, parts):
+    rng = np.random.default_rng(3)
+    texts = [" ".join(rng.choice(WORDS[:9], 12)) for _ in range(40)]
+    model = quality.train(table(spark, texts), parts=parts)
+    units, offsets = quality.text_units(texts, model.vocabulary)
+    trigrams = Counter(tuple(map(int, units[i - 2:i + 1])) for a, b in zip(offsets, offsets[1:]) for i in range(a + 2, b))
+    levels = [trigrams, Counter(t[1:] for t in trigrams)]
+    levels.append(Counter(t[1:] for t in levels[1]))
+
+    def less(counts, n):
+        return quality.Discounts.of(Counter(counts.values())).of_counts(np.array([n]))[0]
+
+    def chance(ngram, level=0):
+        if level == 2:
+            return model.single[ngram[0]]
+        after = [n for t, n in levels[level].items() if t[:-1] == ngram[:-1]]
+        n, shorter = levels[level][ngram], chance(ngram[1:], level + 1)
+        if not after:
+            return shorter
+        return ((n - less(levels[level], n) if n else 0) + sum(less(levels[level], m) for m in after) * shorter) / sum(after)
+
+    asked = [*list(trigrams)[:60], *[tuple(map(int, t)) for t in rng.choice(units, (40, 3)) if t[2] != quality.START]]
+    got = model.probabilities(np.array([a << 40 | b << 20 | c for a, b, c in asked]))
+    assert np.allclose(got, [chance(t) for t in asked], rtol=1e-5)
+
+
+def test_all_text_trains_the_quality_model(spark):
+    texts = [f"u{i}x same {'many words ' * 10_000}" + f"u{i}x " * 5 for i in range(250)]
+    assert len(quality.train(table(spark, texts)).vocabulary) == 253
