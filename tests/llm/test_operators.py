@@ -345,3 +345,9 @@ def test_quality_model_equals_kneser_ney_by_hand(spark, parts):
 def test_all_text_trains_the_quality_model(spark):
     texts = [f"u{i}x same {'many words ' * 10_000}" + f"u{i}x " * 5 for i in range(250)]
     assert len(quality.train(table(spark, texts)).vocabulary) == 253
+
+
+def test_all_good_texts_are_trusted(spark):
+    docs = spark.range(61_000).selectExpr("id AS doc_id", "'a b' AS text", "'en' AS lang")
+    labels = docs.selectExpr("doc_id", "1 AS quality")
+    assert quality.trusted_texts(docs, labels).count() == 61_000
