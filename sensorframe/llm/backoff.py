@@ -54,6 +54,16 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
+def _squeezed(counts: np.ndarray) -> bytes:
+    """Small numbers in few bits each; keys are as good as random and would not shrink."""
+    return pa.compress(_packed(counts), codec="zstd", asbytes=True)
+
+
+def _restored(data: bytes, kind: type) -> np.ndarray:
+    with pa.CompressedInputStream(pa.BufferReader(data), "zstd") as stream:
+        return _unpacked(stream.read(), kind)
+
+
 def block_totals(keys: list[np.ndarray], answers: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
     """(totals, shared) of a block's words, from the answers to what it has asked.
 
@@ -69,7 +79,7 @@ def block_totals(keys: list[np.ndarray], answers: pa.Table) -> tuple[list[np.nda
         total[held] = own[which]
         asked = held[shared[held]] if n > 2 else held
         if len(asked):
-            found = np.concatenate([_unpacked(answers["others"][int(i)].as_py(), np.uint64) for i in np.flatnonzero(orders == n)])
+            found = np.concatenate([_restored(answers["others"][int(i)].as_py(), np.uint64) for i in np.flatnonzero(orders == n)])
             elsewhere = found[np.unique(each[asked], return_inverse=True)[1]]
             other[asked] = elsewhere > 0
             total[asked] += elsewhere
@@ -122,7 +132,7 @@ def backoff_scores(docs: DataFrame, order: int = 3, alpha: float = 0.4, id_col:
             owner = _owners(distinct, parts)
             cuts = np.flatnonzero(np.diff(owner, prepend=-1, append=parts))
             out += [(int(owner[a]), block, n, _packed(np.diff(distinct[a:b], prepend=np.uint64(0))),
-                     _packed(times[a:b].astype(np.uint32))) for a, b in zip(cuts, cuts[1:])]
+                     _squeezed(times[a:b].astype(np.uint32))) for a, b in zip(cuts, cuts[1:])]
         columns = list(zip(*out)) or [[]] * 5
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
                         sent)
@@ -145,11 +155,11 @@ def backoff_scores(docs: DataFrame, order: int = 3, alpha: float = 0.4, id_col:
             at = np.flatnonzero(orders == n)
             keys = [np.cumsum(_unpacked(table["keys"][int(i)].as_py(), np.uint64), dtype=np.uint64) for i in at]
             if keys:
-                counts = np.concatenate([_unpacked(table["counts"][int(i)].as_py(), np.uint32) for i in at])
+                counts = np.concatenate([_restored(table["counts"][int(i)].as_py(), np.uint32) for i in at])
                 distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
                 elsewhere = np.bincount(which, counts, len(distinct))[which].astype(np.uint64) - counts
                 for i, each in zip(at, np.split(elsewhere, np.cumsum([len(k) for k in keys])[:-1])):
-                    others[i] = _packed(each)
+                    others[i] = _squeezed(each)
         return pa.table([table["block"], table["n"], table["owner"], pa.array(others, pa.binary())], ["block", "n", "owner", "others"])
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:

@@ -125,6 +125,14 @@ def test_backoff_scores_by_brute_force(spark, block_chars, order):
         assert got[i].score == pytest.approx(total) and got[i].n_words == len(words)
 
 
+def test_counts_of_ngrams_travel_in_a_few_bits_each():
+    counts = np.random.default_rng(5).geometric(0.8, 10_000).astype(np.uint32)
+    sent = backoff._squeezed(counts)
+    assert 8 * len(sent) < 2 * len(counts)
+    assert np.array_equal(backoff._restored(sent, np.uint32), counts)
+    assert len(backoff._restored(backoff._squeezed(counts[:0]), np.uint32)) == 0
+
+
 def test_backoff_scores_look_two_words_back(spark):
     got = rows(backoff.backoff_scores(table(spark, ["p q r", "x q s", "p q s", "p q r"])))
     assert math.isclose(got[2].score, math.log(2 / 9) + math.log(0.4 / 3))
