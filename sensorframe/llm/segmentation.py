@@ -61,7 +61,9 @@ class PieceLattice:
         size = vocab.get_piece_size()
         self.names = [vocab.id_to_piece(i) for i in range(size)]
         self.bytes = {int(self.names[i][1:-1], 16): i for i in range(size) if vocab.is_byte(i)}
-        self.values = {i: bytes([b]) for b, i in self.bytes.items()}
+        self.raw = [name.encode("utf-8", "surrogatepass") for name in self.names]
+        for b, i in self.bytes.items():
+            self.raw[i] = bytes([b])
         usable = [i for i in range(size) if not (vocab.is_byte(i) or vocab.is_control(i) or vocab.is_unknown(i))
                   and SPACE not in self.names[i].strip(SPACE)]
         usable.sort(key=lambda i: (-vocab.get_score(i), i))
@@ -210,8 +212,7 @@ class PieceLattice:
 
     def decode(self, ids: list[int]) -> str:
         """The text whose pieces these are."""
-        raw = b"".join(self.values.get(i) or self.names[i].encode("utf-8", "surrogatepass") for i in ids)
-        text = raw.decode("utf-8", "surrogatepass").replace(SPACE, " ")
+        text = b"".join([self.raw[i] for i in ids]).decode("utf-8", "surrogatepass").replace(SPACE, " ")
         return text[1:] if text.startswith(" ") else text
 
 
