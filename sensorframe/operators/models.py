@@ -109,30 +109,56 @@ def fold_metrics(pred: DataFrame) -> DataFrame:
                                     (F.lit(1.0) - F.try_divide(F.avg(e * e), F.var_pop("actual"))).alias("r2"))
 
 
+def _training_rows(survey_inputs: DataFrame, targets, inputs, key: str, partition_rows: int) -> tuple[DataFrame, dict]:
+    """(rows that forests train on, dealt by their key, and the medians that fill their missing inputs)."""
+    train, medians = prepare_training(survey_inputs, inputs, targets)
+    return dealt_by_key(train.select(key, *inputs, *targets), key, partition_rows), medians
+
+
+def fit_outcome_models(survey_inputs: DataFrame, wanted=presets.TARGETS, targets=presets.TARGETS, inputs=presets.MODEL_INPUTS,
+                       key: str = "id", trees: int = presets.FOREST_TREES, seed: int = presets.FOREST_SEED,
+                       max_depth: int = presets.FOREST_MAX_DEPTH,
+                       partition_rows: int = presets.FOREST_PARTITION_ROWS) -> OutcomeModels:
+    """The forests of :func:`train_outcome_models` for the ``wanted`` targets, without cross-validation.
+
+    They train on the rows that have all ``targets``. Residual spreads stay unknown.
+    """
+    train, medians = _training_rows(survey_inputs, targets, inputs, key, partition_rows)
+    train = train.persist()
+    bundle = OutcomeModels(inputs=list(inputs), medians=medians, n_rows=train.count())
+    fits = _parallel(lambda t: forest_pipeline(inputs, t, trees, seed, max_depth).fit(train), list(wanted))
+    bundle.models = dict(zip(wanted, fits))
+    train.unpersist()
+    return bundle
+
+
 def train_outcome_models(survey_inputs: DataFrame, targets=presets.TARGETS, inputs=presets.MODEL_INPUTS,
                          key: str = "id", trees: int = presets.FOREST_TREES, seed: int = presets.FOREST_SEED,
                          max_depth: int = presets.FOREST_MAX_DEPTH,
                          folds: int = presets.CV_FOLDS,
-                         partition_rows: int = presets.FOREST_PARTITION_ROWS) -> tuple[OutcomeModels, DataFrame, dict]:
+                         partition_rows: int = presets.FOREST_PARTITION_ROWS,
+                         fitted: dict[str, PipelineModel] | None = None) -> tuple[OutcomeModels, DataFrame, dict]:
     """Fit one forest per target on all kept rows and cross-validate it.
 
     A forest draws its samples partition by partition, so rows are dealt by
     their key to one partition per ``partition_rows`` rows and sorted inside: the
     same rows give the same models, whatever came before. ``max_depth`` bounds how
-    finely a tree may split them.
+    finely a tree may split them. Targets in ``fitted`` already have their forest from
+    :func:`fit_outcome_models` and are only cross-validated.
 
     Returns the models, the training summary (target, n_rows, n_features,
     cv_rmse, cv_r2, residual_std) and the out-of-fold predictions per target.
     """
-    train, medians = prepare_training(survey_inputs, inputs, targets)
-    train = dealt_by_key(train.select(key, *inputs, *targets), key, partition_rows).persist()
+    train, medians = _training_rows(survey_inputs, targets, inputs, key, partition_rows)
+    train = train.persist()
     n_rows = train.count()
     args = {"trees": trees, "seed": seed, "max_depth": max_depth}
     data = train.withColumn("_fold", fold_of(key, folds))
     # Every fit (one per target on all rows, one per target and fold) is an
     # independent Spark ML job; submitting them together keeps the executors
     # busy through each fit's sequential phases.
-    jobs = [(t, None) for t in targets] + [(t, f) for t in targets for f in range(folds)]
+    fits = {(t, None): model for t, model in (fitted or {}).items()}
+    jobs = [(t, None) for t in targets if (t, None) not in fits] + [(t, f) for t in targets for f in range(folds)]
 
     def fit(job):
         t, f = job
@@ -140,7 +166,7 @@ def train_outcome_models(survey_inputs: DataFrame, targets=presets.TARGETS, inpu
         return job, forest_pipeline(inputs, t, **args).fit(rows)
 
     workers = 2 * survey_inputs.sparkSession.sparkContext.defaultParallelism
-    fits = dict(_parallel(fit, jobs, workers))
+    fits |= dict(_parallel(fit, jobs, workers))
     held_out = _union([_held_out(fits[(t, f)], data, t, f).withColumn("target", F.lit(t)) for t in targets for f in range(folds)])
     oof = written(held_out, "held_out")
     e = F.col("actual") - F.col("predicted")

@@ -2,7 +2,8 @@
 
 Training is the expensive step (one forest per outcome plus one per fold),
 so a fitted bundle is kept for the life of the Spark application, keyed by
-the survey file it came from, and shared by the jobs that need it.
+the survey file it came from, and shared by the jobs that need it. Jobs that
+only predict fit the forests they ask and leave out the folds.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from sensorframe.sources.export import written
 from sensorframe.sources.tables import read_table
 
 _TRAINED: dict[tuple, tuple] = {}
+_FITTED: dict[tuple, models.OutcomeModels] = {}
 
 
 def _survey_signature(spark: SparkSession, data_dir: str) -> tuple:
@@ -39,10 +41,23 @@ def trained(spark: SparkSession, data_dir: str):
     """(models, training summary, out-of-fold predictions) for the folder's survey, fitted once."""
     key = _survey_signature(spark, data_dir)
     if key not in _TRAINED:
-        _TRAINED[key] = models.train_outcome_models(survey_model_table(spark, data_dir))
+        known = _FITTED[key].models if key in _FITTED else None
+        _TRAINED[key] = models.train_outcome_models(survey_model_table(spark, data_dir), fitted=known)
     return _TRAINED[key]
 
 
+def outcome_forests(spark: SparkSession, data_dir: str, targets=presets.TARGETS) -> models.OutcomeModels:
+    """The forests of ``targets`` that :func:`trained` has, each fitted once, but no residual spreads."""
+    key = _survey_signature(spark, data_dir)
+    bundle = _TRAINED[key][0] if key in _TRAINED else _FITTED.get(key)
+    known = bundle.models if bundle else {}
+    if missing := [t for t in targets if t not in known]:
+        bundle = models.fit_outcome_models(survey_model_table(spark, data_dir), missing)
+        bundle.models |= known
+        _FITTED[key] = bundle
+    return dataclasses.replace(bundle, models={t: bundle.models[t] for t in targets}, residual_std={})
+
+
 def outcome_model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save one forest per outcome: rows kept, inputs, cross-validated RMSE and R², residual spread.
 
@@ -140,7 +155,7 @@ def remedy_gains(sessions: DataFrame, bundle: models.OutcomeModels) -> DataFrame
 def bedroom_remedy_gains_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which bedroom disturbance costs each session most sleep."""
     from sensorframe.plans.sessions import sessions_table
-    return remedy_gains(sessions_table(spark, data_dir), trained(spark, data_dir)[0])
+    return remedy_gains(sessions_table(spark, data_dir), outcome_forests(spark, data_dir, ["sleep_efficiency"]))
 
 
 LINEAR_INPUTS = ("age", "gender", "smoking", "sleep_duration", "caffeine", "alcohol", "exercise")

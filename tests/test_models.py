@@ -116,3 +116,22 @@ def test_larger_tables_train_in_more_partitions(spark):
     assert dealt.rdd.getNumPartitions() == 10 and dealt.count() == 1000
     again = models.dealt_by_key(rows.repartition(7), "id", partition_rows=100)
     assert again.rdd.glom().collect() == dealt.rdd.glom().collect()
+
+
+@pytest.fixture
+def fits(monkeypatch):
+    """Targets of the forests fitted during a test that starts without any."""
+    asked, pipeline = [], models.forest_pipeline
+    monkeypatch.setattr(jobs, "_TRAINED", {})
+    monkeypatch.setattr(jobs, "_FITTED", {})
+    monkeypatch.setattr(models, "forest_pipeline", lambda inputs, target, *a, **k: asked.append(target) or pipeline(inputs, target, *a, **k))
+    return asked
+
+
+def test_remedy_gains_fit_one_forest(spark, sf0001, fits):
+    gains = {(r.session_index, r.remedy): r for r in jobs.bedroom_remedy_gains_job(spark, sf0001).collect()}
+    assert fits == ["sleep_efficiency"]
+    # Training on all outcomes and folds gives the same forest.
+    whole = models.train_outcome_models(jobs.survey_model_table(spark, sf0001))[0]
+    from sensorframe.plans.sessions import sessions_table
+    assert gains == {(r.session_index, r.remedy): r for r in jobs.remedy_gains(sessions_table(spark, sf0001), whole).collect()}
