@@ -77,7 +77,7 @@ def baseline_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 15 inputs by impurity importance in each outcome forest."""
-    return models.feature_importance(trained(spark, data_dir)[0])
+    return models.feature_importance(outcome_forests(spark, data_dir))
 
 
 def model_roundtrip(spark: SparkSession, bundle: models.OutcomeModels, rows: DataFrame, folder: str,
@@ -122,7 +122,9 @@ def model_scoring_job(spark: SparkSession, data_dir: str, noise_seed: int | None
     from sensorframe.plans.sessions import exposure_indices, sessions_table
     inputs = exposure_indices(sessions_table(spark, data_dir))
     inputs = inputs.withColumn("age", F.col("age_numeric"))
-    return models.score_labels(trained(spark, data_dir)[0], inputs, "session_index", noise_seed)
+    # Noise is as wide as the residuals, which take cross-validation.
+    bundle = outcome_forests(spark, data_dir) if noise_seed is None else trained(spark, data_dir)[0]
+    return models.score_labels(bundle, inputs, "session_index", noise_seed)
 
 
 # What an undisturbed night looks like to the outcome models, by what is put right.

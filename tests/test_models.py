@@ -135,3 +135,11 @@ def test_remedy_gains_fit_one_forest(spark, sf0001, fits):
     whole = models.train_outcome_models(jobs.survey_model_table(spark, sf0001))[0]
     from sensorframe.plans.sessions import sessions_table
     assert gains == {(r.session_index, r.remedy): r for r in jobs.remedy_gains(sessions_table(spark, sf0001), whole).collect()}
+
+
+def test_importance_and_scoring_fit_one_forest_per_outcome(spark, sf0001, fits):
+    ranked = jobs.feature_importance_job(spark, sf0001).collect()
+    assert sorted(fits) == ["awakenings", "deep_pct", "rem_pct", "sleep_efficiency"]
+    assert jobs.model_scoring_job(spark, sf0001).count() and len(fits) == 4
+    # Cross-validation takes these forests over and adds five per outcome.
+    assert models.feature_importance(jobs.trained(spark, sf0001)[0]).collect() == ranked and len(fits) == 24
