@@ -29,6 +29,17 @@ def test_gaps_belong_to_the_day_on_which_readings_resume(spark):
                    (1, 3, day(2025, 1, 1), 1, 0, 0)]
 
 
+def test_gaps_with_repeats_and_missing_keys_take_one_shuffle_by_day(spark):
+    rows = [(None, 2, at(0)), (None, 2, at(0)), (None, 2, at(0, 20)), (None, 2, at(3)), (1, 2, None), (1, 2, None), (1, 2, at(0))]
+    readings = spark.createDataFrame(rows, "room_id long, sensor_id long, ts timestamp_ntz").repartition("room_id", "sensor_id", "ts")
+    got = logs.sensor_gaps(readings)
+    day = datetime.date(2025, 1, 1)
+    assert set(map(tuple, got.collect())) == {(None, 2, day, 2, 2, 2), (1, 2, None, 1, 0, 0), (1, 2, day, 1, 0, 0)}
+    plan = logs.sensor_gaps(readings)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 3  # the readings' own, one by day, and one of daily figures
+    assert logs.sensor_gaps(readings.limit(0)).isEmpty()
+
+
 def test_heating_runs(spark):
     """Heat for 5 minutes every half hour across midnight, a gap of an hour, then cooling."""
     modes = {m: "heat" if m % 30 < 5 else "idle" for m in range(100)} | {160 + m: "cool" for m in range(3)}
