@@ -7,7 +7,7 @@ import datetime
 import numpy as np
 import pytest
 
-from sensorframe.operators import logs, profile
+from sensorframe.operators import heating, logs, profile
 from sensorframe.operators.heating import heating_cycles
 from sensorframe.plans import models as model_jobs
 from sensorframe.plans import sessions as session_jobs
@@ -51,6 +51,24 @@ def test_heating_runs(spark):
                      (at(90), at(94), "heat", 5, None, 0.4), (at(160), at(162), "cool", 3, None, 0.2)]
 
 
+def test_runs_over_several_days_are_summed_up_by_day(spark, monkeypatch):
+    """Device 1 heats over two midnights, without a temperature on the last day; one row has no device and one no minute."""
+    rows = [(1, at(m), "idle" if m < 5 else "heat", 20.0 + m / 1000 if m < 1400 else None) for m in range(1500)]
+    rows += [(None, at(0), "heat", 1.0), (2, None, "heat", 1.0), (2, at(3), "cool", None)]
+    kept = []
+
+    def counted(df, name):
+        kept.append(df.count())
+        return df
+
+    monkeypatch.setattr(heating, "written", counted)
+    got = heating_cycles(spark.createDataFrame(rows, "device_id long, minute timestamp_ntz, hvac_mode string, indoor_temp double"))
+    found = {(r.device_id, r.start_minute, r.end_minute, r.hvac_mode, r.run_minutes, r.cycle_minutes, r.temp_change and round(r.temp_change, 3))
+             for r in got.collect()}
+    assert found == {(1, at(5), at(1499), "heat", 1495, None, 1.394), (2, at(3), at(3), "cool", 1, None, None)}
+    assert kept == [7]  # pieces of runs, not minutes
+
+
 def test_correlations_of_pairs(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(1e6, 1, (400, 4))
